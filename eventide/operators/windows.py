@@ -44,13 +44,16 @@ def tumbling_count(events: DataFrame, minutes: int = 1, time_col: str = "occurre
 
 
 def running_clock(rows: DataFrame, group_col: str, time_col: str = "occurred_at",
-                  order: Sequence[str] = LOG_ORDER, bucket_ms: int = MINUTE_MS) -> DataFrame:
-    """Add ``clock``: the max ``time_col`` of earlier rows of the same group in log order.
+                  order: Sequence[str] = LOG_ORDER, bucket_ms: int = MINUTE_MS,
+                  bucket: Column | None = None) -> DataFrame:
+    """Add ``clock``: the max ``time_col`` of earlier rows of the same group in ``order``.
 
-    ``order`` must start with ``log_time`` so that log-time buckets follow log
-    order. Null for a group's first row.
+    Rows are bucketed by ``bucket`` (default: ``order[0]``, a timestamp, in
+    ``bucket_ms`` slices); buckets must be non-decreasing along ``order``.
+    Null for a group's first row.
     """
-    bucket = floor_div(epoch_ms(F.col(order[0])), bucket_ms)
+    if bucket is None:
+        bucket = floor_div(epoch_ms(F.col(order[0])), bucket_ms)
     rows = rows.withColumn("_bucket", bucket)
     per_bucket = rows.groupBy(group_col, "_bucket").agg(F.max(time_col).alias("_bucket_max"))
     carry = per_bucket.select(
@@ -68,9 +71,9 @@ def running_clock(rows: DataFrame, group_col: str, time_col: str = "occurred_at"
 
 
 def mark_late(rows: DataFrame, minutes: int = 1, group_col: str = "event_type", time_col: str = "occurred_at",
-              order: Sequence[str] = LOG_ORDER) -> DataFrame:
+              order: Sequence[str] = LOG_ORDER, bucket: Column | None = None) -> DataFrame:
     """Add window_start, clock and late (zero grace, one clock per group)."""
-    with_clock = running_clock(rows, group_col, time_col, order)
+    with_clock = running_clock(rows, group_col, time_col, order, bucket=bucket)
     ws = window_start(F.col(time_col), minutes)
     return with_clock.withColumn("window_start", ws).withColumn(
         "late", F.coalesce(F.col("window_start") + F.lit(minutes * MINUTE_MS) <= F.col("clock"), F.lit(False)))

@@ -183,3 +183,36 @@ def replay_dead_letters(spark: SparkSession, data_dir: str,
     failed_out = replayed.filter(F.col("result") != ingest.SUCCESS).select("seq", "result", "reason")
     out = passed_out.unionByName(failed_out)
     return out.select("seq", "result", ingest.status_of(F.col("result")).alias("status"), "reason")
+
+
+SEQ_BUCKET = 10_000
+
+
+def end_to_end_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request to count table: accepted raw-topic events, 24-hour dedup, zero-grace minute counts.
+
+    Arrival order (``seq``) stands for log order.
+    """
+    from eventide.operators import dedup as dedup_ops
+    from eventide.operators import windows
+    from eventide.session import materialize
+    accepted = (ingest_verdicts(spark, data_dir)
+                .filter((F.col("result") == ingest.SUCCESS) & (F.col("topic") == log_ops.RAW_TOPIC))
+                .select("seq", "received_at", "event_id", "event_type", "occurred_at"))
+    from eventide.functions.timeutil import floor_div
+    kept = materialize(dedup_ops.dedup_within(accepted, order=("seq",)).filter("kept").drop("kept"))
+    marked = windows.mark_late(kept, 1, order=("seq",), bucket=floor_div(F.col("seq"), SEQ_BUCKET))
+    return windows.counted_windows(marked)
+
+
+def ingest_vs_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute counts from ingest verdicts (raw topic) against the stream job's counts."""
+    from eventide.plans.pipeline import stream_job_counts
+    keys = ["event_type", "window_start"]
+    left = ingest.minute_counts(ingest_verdicts(spark, data_dir).filter(F.col("topic") == log_ops.RAW_TOPIC)
+                                ).withColumnRenamed("event_count", "from_requests")
+    right = stream_job_counts(read_table(spark, data_dir, "event_log")).withColumnRenamed("event_count", "from_log")
+    both = left.join(right, keys, "full_outer")
+    fr = F.coalesce(F.col("from_requests"), F.lit(0)).cast("bigint")
+    fl = F.coalesce(F.col("from_log"), F.lit(0)).cast("bigint")
+    return both.select(*keys, fr.alias("from_requests"), fl.alias("from_log"), (fl - fr).alias("diff"))
