@@ -1,0 +1,95 @@
+"""Continuous 24-hour backward dedup over the event log, with keyed state.
+
+State per event id is the sorted list of kept event times. Records of one id
+in a micro-batch are judged in log order, after everything of earlier
+batches. The query relies on a lateness bound L on log time: once the
+watermark (max log time - L) has passed an id's last record by the horizon,
+no later record of that id can be judged against its state by a record of
+the input, and the state is removed through an event-time timeout.
+
+The default L of 48 hours covers replays up to 40 hours after the original
+record. Kept records go to a Parquet file sink; offsets, state and the sink
+log are checkpointed, so a restart resumes without loss or repeats.
+"""
+
+from __future__ import annotations
+
+from bisect import bisect_left, insort
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from eventide.operators import log as log_ops
+from eventide.operators.dedup import HORIZON_MS
+from eventide.sources.tables import read_table_stream
+from eventide.streaming.common import run_until_done
+
+LATENESS_MS = 48 * 3_600_000
+
+KEPT_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("event_id", T.StringType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("occurred_at", T.LongType()),
+    T.StructField("payload", T.StringType()),
+])
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("kept", T.ArrayType(T.LongType())),
+    T.StructField("last_log_ms", T.LongType()),
+])
+
+
+def _judge(horizon_ms: int):
+    def judge(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        rows = pd.concat(frames).sort_values(["log_time", "partition", "offset"], kind="stable")
+        if state.exists:
+            kept_times, last_log = list(state.get[0]), state.get[1]
+        else:
+            kept_times, last_log = [], None
+        keep = []
+        for t in rows["occurred_at"].tolist():
+            t = int(t)
+            j = bisect_left(kept_times, t - horizon_ms)
+            if j < len(kept_times) and kept_times[j] <= t:
+                keep.append(False)
+            else:
+                insort(kept_times, t)
+                keep.append(True)
+        log_ms = int(pd.Timestamp(rows["log_time"].max()).value // 1_000_000)
+        last_log = log_ms if last_log is None else max(last_log, log_ms)
+        state.update((kept_times, last_log))
+        state.setTimeoutTimestamp(last_log + horizon_ms)
+        out = rows[keep]
+        yield out[KEPT_SCHEMA.names]
+
+    return judge
+
+
+def dedup_log_stream(events: DataFrame, horizon_ms: int = HORIZON_MS, lateness_ms: int = LATENESS_MS) -> DataFrame:
+    """Kept records of a streaming events frame (project_events columns)."""
+    watermarked = events.withWatermark("log_time", f"{lateness_ms // 1000} seconds")
+    return watermarked.groupBy("event_id").applyInPandasWithState(
+        _judge(horizon_ms), KEPT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def run_dedup_stream(spark: SparkSession, source: str, out_path: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None, horizon_ms: int = HORIZON_MS,
+                     lateness_ms: int = LATENESS_MS) -> DataFrame:
+    log = read_table_stream(spark, source, "event_log", max_files_per_trigger)
+    kept = dedup_log_stream(log_ops.project_events(log), horizon_ms, lateness_ms)
+    query = (kept.writeStream.format("parquet").option("path", out_path)
+             .option("checkpointLocation", checkpoint).outputMode("append")
+             .trigger(availableNow=True).start())
+    run_until_done(query)
+    return spark.read.schema(KEPT_SCHEMA).parquet(out_path)
