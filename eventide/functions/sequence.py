@@ -24,25 +24,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.functions.joins import bounded_broadcast
 from eventide.functions.timeutil import floor_div
 
 
-def _carry(summary: DataFrame, keys: Sequence[str], value: str, how: str) -> DataFrame:
-    """Per (keys, bucket): the running ``how`` ('max' or 'last') of earlier buckets."""
-    w = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    agg = F.max(value) if how == "max" else F.last(value, ignorenulls=True)
-    return summary.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_bucket").alias("_c_bucket"),
-                          agg.over(w).alias("_carry"))
+def _null_safe_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Replace each key by (value or '', is-null flag) so joins and windows agree on nulls."""
+    cols = []
+    for k in keys:
+        rows = rows.withColumns({f"_k_{k}": F.coalesce(F.col(k).cast("string"), F.lit("")),
+                                 f"_n_{k}": F.col(k).isNull()})
+        cols += [f"_k_{k}", f"_n_{k}"]
+    return rows, cols
 
 
-def _join_carry(rows: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
-    carry = bounded_broadcast(carry)
-    cond = rows["_bucket"] == carry["_c_bucket"]
-    for k in keys:
-        cond = cond & rows[k].eqNullSafe(carry[f"_c_{k}"])
-    joined = rows.join(carry, cond, "left")
-    return joined.drop("_c_bucket", *[f"_c_{k}" for k in keys])
+def _with_carry(rows: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
+    """Join each row to the max of ``value`` over all earlier buckets of its key.
+
+    The per-(key, bucket) summary is a partial aggregate; its running max over
+    buckets is a window over that small table. The join is an equi-join on
+    (key, bucket): its shuffle of the rows is the same partitioning the
+    within-bucket window needs, so the rows move once. AQE turns it into a
+    broadcast join when the summary turns out small at run time.
+    """
+    summary = rows.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bmax"))
+    w = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, "_bucket", F.max("_bmax").over(w).alias(out))
+    return rows.join(carry, [*keys, "_bucket"], "left")
 
 
 def with_bucket(rows: DataFrame, time_us: Column, bucket_us: int) -> DataFrame:
@@ -53,22 +60,22 @@ def running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], valu
                 include_current: bool) -> DataFrame:
     """Running max of ``value`` per key in ``order``; rows must carry ``_bucket``.
 
-    Buckets must follow the order (bucket = floor of the first order column).
+    Buckets must be non-decreasing along ``order``.
     """
-    summary = rows.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bmax"))
-    joined = _join_carry(rows, _carry(summary, keys, "_bmax", "max"), keys)
+    rows, nk = _null_safe_keys(rows, keys)
+    joined = _with_carry(rows, nk, value, "_carry")
     end = 0 if include_current else -1
-    within = F.max(value).over(Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    within = F.max(value).over(Window.partitionBy(*nk, "_bucket").orderBy(*order)
                                .rowsBetween(Window.unboundedPreceding, end))
-    return joined.withColumn(out, F.greatest(F.col("_carry"), within)).drop("_carry")
+    return joined.withColumn(out, F.greatest(F.col("_carry"), within)).drop("_carry", *nk)
 
 
 def previous_time(rows: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str, out: str) -> DataFrame:
     """The previous row's ``time_col`` per key in ``order`` (null for the first)."""
-    summary = rows.groupBy(*keys, "_bucket").agg(F.max(time_col).alias("_bmax"))
-    joined = _join_carry(rows, _carry(summary, keys, "_bmax", "max"), keys)
-    lag = F.lag(time_col).over(Window.partitionBy(*keys, "_bucket").orderBy(*order))
-    return joined.withColumn(out, F.coalesce(lag, F.col("_carry"))).drop("_carry")
+    rows, nk = _null_safe_keys(rows, keys)
+    joined = _with_carry(rows, nk, time_col, "_carry")
+    lag = F.lag(time_col).over(Window.partitionBy(*nk, "_bucket").orderBy(*order))
+    return joined.withColumn(out, F.coalesce(lag, F.col("_carry"))).drop("_carry", *nk)
 
 
 def segments(rows: DataFrame, keys: Sequence[str], time_us: str, tiebreak: str, gap_us: int,

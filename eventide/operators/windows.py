@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.joins import bounded_broadcast
+from eventide.functions import sequence
 from eventide.functions.timeutil import MINUTE_MS, epoch_ms, floor_div, floor_ms
 from eventide.operators.log import LOG_ORDER
 
@@ -54,20 +54,8 @@ def running_clock(rows: DataFrame, group_col: str, time_col: str = "occurred_at"
     """
     if bucket is None:
         bucket = floor_div(epoch_ms(F.col(order[0])), bucket_ms)
-    rows = rows.withColumn("_bucket", bucket)
-    per_bucket = rows.groupBy(group_col, "_bucket").agg(F.max(time_col).alias("_bucket_max"))
-    carry = per_bucket.select(
-        F.col(group_col).alias("_carry_group"), F.col("_bucket").alias("_carry_bucket"),
-        F.max("_bucket_max").over(
-            Window.partitionBy(group_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        ).alias("_carry"))
-    carry = bounded_broadcast(carry)
-    joined = rows.join(carry, (rows[group_col].eqNullSafe(carry["_carry_group"]))
-                       & (rows["_bucket"] == carry["_carry_bucket"]), "left")
-    within = F.max(time_col).over(
-        Window.partitionBy(group_col, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
-    return joined.withColumn("clock", F.greatest(F.col("_carry"), within)).drop(
-        "_bucket", "_carry_group", "_carry_bucket", "_carry")
+    bucketed = rows.withColumn("_bucket", bucket)
+    return sequence.running_max(bucketed, [group_col], order, time_col, "clock", include_current=False).drop("_bucket")
 
 
 def mark_late(rows: DataFrame, minutes: int = 1, group_col: str = "event_type", time_col: str = "occurred_at",
