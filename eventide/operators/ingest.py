@@ -6,11 +6,11 @@ exceptions. The checks form a chain of :class:`Rule` objects run in ascending
 priority (ties in registration order). Each rule only touches rows that are
 still open, so the first failing rule decides, as a short-circuit ``when``.
 
-Plan shape: scan -> dedup on ``seq`` -> envelope scan (Arrow UDF) -> broadcast
-join with the registry (size-checked) -> field scan (Arrow UDF, only rows whose
-type has rules) -> enrichment (only rows whose type names a processor) ->
-``min(seq)`` per event id (partial aggregation) joined back. The id join is
-salted for rows that carry no id, so unparsed rows never pile into one task.
+Plan shape: scan -> envelope scan (Arrow UDF) -> broadcast join with the
+registry (size-checked) -> field scan (Arrow UDF, only rows whose type has
+rules) -> enrichment (only rows whose type names a processor) -> one shuffle on
+the event id for first-wins dedup, which also removes copies of a seq. Rows
+without an id get a salted key, so unparsed rows never pile into one task.
 """
 
 from __future__ import annotations
@@ -67,15 +67,16 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 # Scans that every rule builds on
 # --------------------------------------------------------------------------
 
-def scan_requests(requests: DataFrame, max_bytes: int = MAX_BODY_BYTES) -> DataFrame:
-    """Gate and envelope columns for each distinct request.
+def scan_requests(requests: DataFrame, max_bytes: int = MAX_BODY_BYTES, distinct: bool = True) -> DataFrame:
+    """Gate and envelope columns for each request (each distinct seq by default).
 
     Adds body_bytes, gate_passed, parsed, event_id, event_type, payload,
     payload_was_string, occurred_at (defaulted to the receive time) and
     defaulted. The envelope scan only sees bodies that pass the gate.
     """
     body_bytes = F.octet_length("body").cast("bigint")
-    gated = distinct_requests(requests).withColumns({
+    rows = distinct_requests(requests) if distinct else requests
+    gated = rows.withColumns({
         "body_bytes": body_bytes,
         "gate_passed": body_bytes.between(1, max_bytes),
     })
@@ -262,8 +263,13 @@ class IngestChain:
         return [rule for _, rule in ordered]
 
     def evaluate(self, requests: DataFrame) -> DataFrame:
-        """All verdict columns, internal ones included (see :func:`verdicts`)."""
-        df = scan_requests(requests, self.max_bytes).withColumns({
+        """All verdict columns, internal ones included (see :func:`verdicts`).
+
+        Copies of a seq (identical rows) are removed where the first-wins
+        dedup already groups them, so the requests are shuffled once. Without
+        the dedup rule they are removed at the end instead.
+        """
+        df = scan_requests(requests, self.max_bytes, distinct=False).withColumns({
             "_open": F.lit(True),
             "halted": F.lit(False),
             "result": F.lit(None).cast("string"),
@@ -276,6 +282,8 @@ class IngestChain:
         })
         for rule in self.rules():
             df = rule.apply(df)
+        if not self.dedup:
+            df = distinct_requests(df)
         result = F.coalesce(F.col("result"), F.lit(SUCCESS))
         envelope_failed = F.coalesce(F.col("rule_id").isin("gate", "parse"), F.lit(False))
         return df.withColumns({
@@ -301,9 +309,13 @@ def mark_first_wins(df: DataFrame) -> DataFrame:
     join_id = F.when(F.col("_open"), F.col("event_id"))
     salt = F.when(F.col("_open"), F.lit(0)).otherwise(F.pmod(F.col("seq"), F.lit(4096)))
     keyed = df.withColumns({"_dedup_id": join_id, "_dedup_salt": salt})
-    by_id = Window.partitionBy("_dedup_id", "_dedup_salt")
+    by_id = (Window.partitionBy("_dedup_id", "_dedup_salt").orderBy("seq")
+             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     keyed = keyed.withColumn(
         "first_seq", F.when(F.col("_open"), F.min(F.when(F.col("_open"), F.col("seq"))).over(by_id)))
+    # copies of a seq share its id key and salt, so they are already in one
+    # partition, sorted together: removing them here needs no shuffle
+    keyed = keyed.dropDuplicates(["_dedup_id", "_dedup_salt", "seq"])
     marked = decide(keyed, "dedup", F.col("seq") > F.col("first_seq"), DUPLICATE, "duplicate event_id")
     return marked.drop("_dedup_id", "_dedup_salt")
 
