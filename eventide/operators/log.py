@@ -2,8 +2,10 @@
 and time retention.
 
 The log is Kafka-shaped: ``topic, partition, offset, log_time, key, value,
-headers``. Log order is ``(log_time, partition, offset)``. All operators are
-column expressions or keyed aggregates; nothing leaves the JVM.
+headers``. Log order is ``(log_time, partition, offset)``. Framing, headers,
+compaction and retention are column expressions and keyed aggregates; only the
+Avro body of a value is read by a small Arrow-batched helper (see
+:mod:`eventide.functions.avro`).
 """
 
 from __future__ import annotations

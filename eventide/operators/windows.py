@@ -84,31 +84,39 @@ def count_updates(marked: DataFrame, group_col: str = "event_type", order: Seque
             .withColumn("running_count", F.row_number().over(w).cast("bigint")))
 
 
-def final_window_counts(marked: DataFrame, minutes: int = 1, group_col: str = "event_type",
-                        order: Sequence[str] = LOG_ORDER) -> DataFrame:
-    """One row per counted window with the record that closed it (or nulls).
+def closing_rows(marked: DataFrame, open_windows: DataFrame, minutes: int = 1, group_col: str = "event_type",
+                 order: Sequence[str] = LOG_ORDER) -> DataFrame:
+    """For each open window, the first row of ``marked`` that closes it (or no row).
 
     A window closes at the first row of its group whose time reaches the window
     end. Because the clock is monotone in log order, that is the first row whose
-    running maximum ``M = max(clock, time)`` reaches the end. For each group we
-    keep only the first row per value of ``floor(M / width)`` (a partial
-    aggregate, at most one row per group and window width), and match each
-    window to the smallest such value at or past its end with a sorted scan over
-    that small table.
+    running maximum ``M = max(clock, time)`` reaches the end. Per group only the
+    first row per value of ``floor(M / width)`` matters (a partial aggregate, at
+    most one row per group and window width); each window is matched to the
+    smallest such value at or past its end by a sorted scan over that small
+    table. Returns (group, window_start, closed_by) for windows that close.
     """
     width = minutes * MINUTE_MS
-    counts = counted_windows(marked, group_col)
     m = F.greatest(F.col("clock"), F.col("occurred_at"))
     steps = (marked.withColumn("_g", floor_div(m, width))
              .groupBy(group_col, "_g").agg(F.min(F.struct(*order)).alias("_pos")))
-    wins = counts.select(group_col, (floor_div(F.col("window_start"), width) + 1).alias("_g"),
-                         F.lit(0).alias("_kind"), F.lit(None).cast(steps.schema["_pos"].dataType).alias("_pos"),
-                         "window_start", "event_count")
-    marks = steps.select(group_col, "_g", F.lit(1).alias("_kind"), "_pos",
-                         F.lit(None).cast("bigint").alias("window_start"), F.lit(None).cast("bigint").alias("event_count"))
+    wins = open_windows.select(group_col, "window_start",
+                               (floor_div(F.col("window_start"), width) + 1).alias("_g"), F.lit(0).alias("_kind"),
+                               F.lit(None).cast(steps.schema["_pos"].dataType).alias("_pos"))
+    marks = steps.select(group_col, F.lit(None).cast("bigint").alias("window_start"), "_g", F.lit(1).alias("_kind"),
+                         "_pos")
     scan = Window.partitionBy(group_col).orderBy("_g", "_kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     matched = wins.unionByName(marks).withColumn("_close", F.first("_pos", ignorenulls=True).over(scan))
-    return matched.filter(F.col("_kind") == 0).select(
+    return (matched.filter((F.col("_kind") == 0) & F.col("_close").isNotNull())
+            .select(group_col, "window_start", F.col("_close").alias("closed_by")))
+
+
+def final_window_counts(marked: DataFrame, minutes: int = 1, group_col: str = "event_type",
+                        order: Sequence[str] = LOG_ORDER) -> DataFrame:
+    """One row per counted window with the record that closed it (nulls if still open)."""
+    counts = counted_windows(marked, group_col)
+    closes = closing_rows(marked, counts, minutes, group_col, order)
+    return counts.join(closes, [group_col, "window_start"], "left").select(
         group_col, "window_start", "event_count",
-        F.col("_close.partition").alias("closed_by_partition"),
-        F.col("_close.offset").alias("closed_by_offset"))
+        F.col("closed_by.partition").alias("closed_by_partition"),
+        F.col("closed_by.offset").alias("closed_by_offset"))

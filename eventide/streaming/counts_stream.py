@@ -44,6 +44,7 @@ class CountsStream:
         self.late = BatchTable(spark, f"{out_root}/late")
         self.updates = BatchTable(spark, f"{out_root}/updates")
         self.tables = BatchTable(spark, f"{out_root}/count_table")
+        self.closed = BatchTable(spark, f"{out_root}/closed")
         self.base_table = count_table
 
     def _seeds(self, batch_id: int) -> DataFrame | None:
@@ -74,6 +75,7 @@ class CountsStream:
                       .join(counted.select("event_type", "window_start"), ["event_type", "window_start"], "left_semi")
                       .groupBy("event_type", "window_start").agg(F.sum("event_count").cast("bigint").alias("event_count")))
             self.updates.write(log_ops.count_records(totals), batch_id)
+            self.closed.write(self._closed_now(real, batch_id), batch_id)
             previous = self.tables.read(before=batch_id)
             if previous is not None:
                 last = previous.select(F.max("batch_id")).first()[0]
@@ -88,6 +90,33 @@ class CountsStream:
         finally:
             marked.unpersist()
 
+    def _closed_now(self, real: DataFrame, batch_id: int) -> DataFrame:
+        """Windows this batch closes, with their final counts (append output)."""
+        keys = ["event_type", "window_start"]
+        counted = (self.partials.read().filter(F.col("batch_id") <= batch_id)
+                   .groupBy(*keys).agg(F.sum("event_count").cast("bigint").alias("event_count")))
+        done = self.closed.read(before=batch_id)
+        still_open = counted if done is None else counted.join(done.select(*keys), keys, "left_anti")
+        closes = windows.closing_rows(real, still_open, self.minutes)
+        return still_open.join(closes, keys).select(
+            *keys, "event_count", F.col("closed_by.partition").alias("closed_by_partition"),
+            F.col("closed_by.offset").alias("closed_by_offset"))
+
+    def final_counts(self, end_of_input: bool = True) -> DataFrame | None:
+        """Windows emitted once closed; at the end of input the open ones follow with nulls."""
+        closed = self.closed.read()
+        totals = self.window_counts()
+        if totals is None:
+            return None
+        closed = closed.drop("batch_id") if closed is not None else None
+        if not end_of_input:
+            return closed
+        keys = ["event_type", "window_start"]
+        still_open = totals if closed is None else totals.join(closed.select(*keys), keys, "left_anti")
+        tail = still_open.select(*keys, "event_count", F.lit(None).cast("int").alias("closed_by_partition"),
+                                 F.lit(None).cast("bigint").alias("closed_by_offset"))
+        return tail if closed is None else closed.unionByName(tail)
+
     def start(self, source: str, checkpoint: str, max_files_per_trigger: int | None = None):
         reader = self.spark.readStream.schema(KEPT_SCHEMA)
         if max_files_per_trigger:
