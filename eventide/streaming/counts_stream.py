@@ -7,14 +7,16 @@ micro-batch, in log order:
 
 * the clock of each event type starts at its value after the previous batches
   (a seed row per type carries it in) and runs over the batch as in the batch
-  job, so lateness is judged record by record, not per batch;
+  job, so lateness is judged record by record, not per batch; each batch
+  writes the clocks of all types, so the next batch reads only that one;
 * late rows are dropped and counted in a late report;
 * the counts of the batch's windows are added to the running window counts,
   and the new totals replace the old ones in the count table (upsert);
 * each changed window is published as a framed count record (update output).
 
 All state (clocks, partial counts, the count table versions, late reports and
-published updates) lives in per-batch tables under the job's folder, written
+published updates) lives in per-batch tables (clocks and count table versions
+are cumulative, so only the newest batch is read back) under the job's folder, written
 once per batch, so a replayed batch or a restart changes nothing.
 """
 
@@ -48,7 +50,7 @@ class CountsStream:
         self.base_table = count_table
 
     def _seeds(self, batch_id: int) -> DataFrame | None:
-        prior = self.clocks.read(before=batch_id)
+        prior = self.clocks.latest(before=batch_id)
         if prior is None:
             return None
         return prior.groupBy("event_type").agg(F.max("clock").alias("occurred_at")).select(
@@ -76,12 +78,8 @@ class CountsStream:
                       .groupBy("event_type", "window_start").agg(F.sum("event_count").cast("bigint").alias("event_count")))
             self.updates.write(log_ops.count_records(totals), batch_id)
             self.closed.write(self._closed_now(real, batch_id), batch_id)
-            previous = self.tables.read(before=batch_id)
-            if previous is not None:
-                last = previous.select(F.max("batch_id")).first()[0]
-                current = previous.filter(F.col("batch_id") == last).drop("batch_id")
-            else:
-                current = self.base_table
+            previous = self.tables.latest(before=batch_id)
+            current = previous if previous is not None else self.base_table
             if current is None:
                 new_table = totals.withColumn("updated_at", F.current_timestamp())
             else:
@@ -125,11 +123,8 @@ class CountsStream:
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
     def count_table(self) -> DataFrame | None:
-        tables = self.tables.read()
-        if tables is None:
-            return self.base_table
-        last = tables.select(F.max("batch_id")).first()[0]
-        return tables.filter(F.col("batch_id") == last).drop("batch_id")
+        latest = self.tables.latest()
+        return latest if latest is not None else self.base_table
 
     def window_counts(self) -> DataFrame | None:
         partials = self.partials.read()
