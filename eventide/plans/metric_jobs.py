@@ -68,6 +68,13 @@ def tail_sample(spark: SparkSession, data_dir: str, slow_ms: float = 1_000.0, fr
     return traces.tail_sample(_spans(spark, data_dir), slow_ms, fraction)
 
 
+def trace_sample_spans(spark: SparkSession, data_dir: str, slow_ms: float = 1_000.0,
+                       fraction: float = 0.05) -> DataFrame:
+    """Every span of the traces tail sampling keeps, so the kept traces can be stored or drawn whole."""
+    spans = _spans(spark, data_dir)
+    return traces.sampled_spans(spans, traces.tail_sample(spans, slow_ms, fraction))
+
+
 def stage_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.stage_latency(_spans(spark, data_dir))
 

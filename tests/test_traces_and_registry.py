@@ -33,3 +33,31 @@ def test_last_valid_entry_wins(spark):
     assert set(reg) == {"page_view", "Page_View"}
     assert reg["page_view"].payload_validation[0].max_length == 20 and reg["page_view"].processor is None
     assert reg["Page_View"].processor == "x"
+
+
+def test_sampled_spans_are_whole_kept_traces(spark):
+    slow = dict(span("s1", None, 0, "slow"), duration_ms=5_000.0)
+    rows = [span("e1", None, 0, "err"), dict(span("e2", "e1", 10, "err"), status_code="ERROR"),
+            slow, span("s2", "s1", 10, "slow"), span("s2", "s1", 10, "slow"),
+            span("n1", None, 0, "plain"), span("n2", "n1", 10, "plain")]
+    spans = frame(spark, "spans", rows)
+    kept = traces.tail_sample(spans, slow_ms=1_000.0, fraction=0.0)
+    out = sorted((r.trace_id, r.span_id) for r in traces.sampled_spans(spans, kept).collect())
+    assert out == [("err", "e1"), ("err", "e2"), ("slow", "s1"), ("slow", "s2")]
+    everything = traces.sampled_spans(spans, traces.tail_sample(spans, slow_ms=1_000.0, fraction=1.0))
+    assert everything.count() == 6
+
+
+def test_trace_sample_spans_on_tables(spark, data_dir):
+    from collections import Counter
+
+    from eventide.plans import metric_jobs
+    from eventide.sources.tables import read_table
+
+    kept = {r.trace_id: r.spans for r in metric_jobs.tail_sample(spark, data_dir).collect()}
+    out = metric_jobs.trace_sample_spans(spark, data_dir).toPandas()
+    assert Counter(out["trace_id"]) == Counter(kept)
+    spans = read_table(spark, data_dir, "spans").toPandas().drop_duplicates()
+    expected = spans[spans["trace_id"].isin(list(kept))]
+    key = ["trace_id", "span_id", "start_time"]
+    assert sorted(map(tuple, out[key].astype(str).values)) == sorted(map(tuple, expected[key].astype(str).values))
