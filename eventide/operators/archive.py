@@ -83,15 +83,27 @@ def raw_topic_events(event_log: DataFrame) -> DataFrame:
 
 
 def new_rows(event_log: DataFrame, archive: DataFrame, created_at: Column | None = None,
-             extra_columns: Sequence[str] = ()) -> DataFrame:
-    """Rows a load would add: the first record in log order of each absent id."""
+             extra_columns: Sequence[str] = (), probe_rows: int | None = None) -> DataFrame:
+    """Rows a load would add: the first record in log order of each absent id.
+
+    With ``probe_rows``, a load of at most that many ids (a micro-batch) looks
+    its ids up in the archive with a broadcast semi-join: the archive's id
+    column is scanned map-side and only the ids it already holds reach the
+    anti-join, instead of shuffling every archived id per load. Larger loads
+    keep the shuffle anti-join.
+    """
     events = raw_topic_events(event_log)
     order = list(log_ops.LOG_ORDER)
     payload_cols = ["event_type", "occurred_at", "payload", *[c for c in extra_columns if c not in order]]
     firsts = (events.groupBy("event_id")
               .agg(F.min(F.struct(*order, *payload_cols)).alias("_f"))
               .select("event_id", *[F.col(f"_f.{c}").alias(c) for c in order + payload_cols]))
-    known = archive.select("event_id").distinct()
+    known = archive.select("event_id")
+    if probe_rows is not None:
+        ids = firsts.select("event_id")
+        if ids.limit(probe_rows + 1).count() <= probe_rows:
+            known = known.join(F.broadcast(ids), "event_id", "left_semi")
+    known = known.distinct()
     fresh = firsts.join(known, "event_id", "left_anti")
     stamp = created_at if created_at is not None else F.current_timestamp()
     return fresh.withColumn("created_at", stamp)

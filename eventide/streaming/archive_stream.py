@@ -2,7 +2,8 @@
 
 Per micro-batch: decode the raw topic, take each id's first record in log
 order, drop ids the archive or an earlier batch already holds, stamp the load
-time and append the batch. Appends go through :class:`BatchTable`, so a
+time and append the batch. The batch's ids are broadcast (after a size check)
+to probe the archive map-side, so a batch does not shuffle the whole archive. Appends go through :class:`BatchTable`, so a
 replayed batch or a restart from the checkpoint never adds a row twice.
 """
 
@@ -11,15 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.joins import DEFAULT_BROADCAST_ROWS
 from eventide.operators import archive as arch
 from eventide.sources.tables import read_table_stream
 from eventide.streaming.common import BatchTable, run_until_done
 
 
 class ArchiveStream:
-    def __init__(self, spark: SparkSession, archive: DataFrame, out_root: str):
+    def __init__(self, spark: SparkSession, archive: DataFrame, out_root: str,
+                 probe_rows: int = DEFAULT_BROADCAST_ROWS):
         self.spark = spark
         self.archive = archive
+        self.probe_rows = probe_rows
         self.added = BatchTable(spark, f"{out_root}/added")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -29,8 +33,13 @@ class ArchiveStream:
         prior = self.added.read(before=batch_id)
         if prior is not None:
             known = known.unionByName(prior.select("event_id"))
-        fresh = arch.new_rows(batch, known, created_at=F.current_timestamp()).select(*arch.ARCHIVE_COLUMNS)
-        self.added.write(fresh, batch_id)
+        batch = batch.persist()
+        try:
+            fresh = arch.new_rows(batch, known, created_at=F.current_timestamp(),
+                                  probe_rows=self.probe_rows).select(*arch.ARCHIVE_COLUMNS)
+            self.added.write(fresh, batch_id)
+        finally:
+            batch.unpersist()
 
     def start(self, source: str, checkpoint: str, max_files_per_trigger: int | None = None):
         stream = read_table_stream(self.spark, source, "event_log", max_files_per_trigger)
