@@ -20,3 +20,16 @@ def bounded_broadcast(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -
     """
     n = side.limit(max_rows + 1).count()
     return F.broadcast(side) if n <= max_rows else side
+
+
+def probe(history: DataFrame, keys: DataFrame, bounded: bool) -> DataFrame:
+    """The rows of ``history`` whose key columns match a row of ``keys``.
+
+    When ``bounded`` (the caller has proven ``keys`` small, e.g. by counting the
+    micro-batch they come from), ``keys`` is broadcast and ``history`` is scanned
+    map-side, so only matches are shuffled later. Otherwise ``history`` is
+    returned as it is and the caller's join shuffles it.
+    """
+    if not bounded:
+        return history
+    return history.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
