@@ -10,8 +10,10 @@ micro-batch, in log order:
   job, so lateness is judged record by record, not per batch; each batch
   writes the clocks of all types, so the next batch reads only that one;
 * late rows are dropped and counted in a late report;
-* the counts of the batch's windows are added to the running window counts,
+* the counts of the batch's windows are added to the running totals of the
+  windows still open (a cumulative table, so no batch re-reads older counts),
   and the new totals replace the old ones in the count table (upsert);
+* windows the batch closes are emitted once with their final counts;
 * each changed window is published as a framed count record (update output).
 
 All state (clocks, partial counts, the count table versions, late reports and
@@ -35,6 +37,7 @@ from eventide.streaming.common import BatchTable, run_until_done
 from eventide.streaming.dedup_stream import KEPT_SCHEMA
 
 SEED_TIME = dt.datetime(1900, 1, 1)
+KEYS = ["event_type", "window_start"]
 
 
 class CountsStream:
@@ -47,6 +50,7 @@ class CountsStream:
         self.updates = BatchTable(spark, f"{out_root}/updates")
         self.tables = BatchTable(spark, f"{out_root}/count_table")
         self.closed = BatchTable(spark, f"{out_root}/closed")
+        self.open = BatchTable(spark, f"{out_root}/open")
         self.base_table = count_table
 
     def _seeds(self, batch_id: int) -> DataFrame | None:
@@ -73,11 +77,20 @@ class CountsStream:
                             batch_id)
             counted = windows.counted_windows(real)
             self.partials.write(counted, batch_id)
-            totals = (self.partials.read().filter(F.col("batch_id") <= batch_id)
-                      .join(counted.select("event_type", "window_start"), ["event_type", "window_start"], "left_semi")
-                      .groupBy("event_type", "window_start").agg(F.sum("event_count").cast("bigint").alias("event_count")))
-            self.updates.write(log_ops.count_records(totals), batch_id)
-            self.closed.write(self._closed_now(real, batch_id), batch_id)
+            running = self._running(counted, batch_id).persist()
+            try:
+                totals = running.join(counted.select(*KEYS), KEYS, "left_semi")
+                self.updates.write(log_ops.count_records(totals), batch_id)
+                closes = windows.closing_rows(real, running, self.minutes).persist()
+                try:
+                    self.closed.write(running.join(closes, KEYS).select(
+                        *KEYS, "event_count", F.col("closed_by.partition").alias("closed_by_partition"),
+                        F.col("closed_by.offset").alias("closed_by_offset")), batch_id)
+                    self.open.write(running.join(closes.select(*KEYS), KEYS, "left_anti"), batch_id)
+                finally:
+                    closes.unpersist()
+            finally:
+                running.unpersist()
             previous = self.tables.latest(before=batch_id)
             current = previous if previous is not None else self.base_table
             if current is None:
@@ -88,17 +101,16 @@ class CountsStream:
         finally:
             marked.unpersist()
 
-    def _closed_now(self, real: DataFrame, batch_id: int) -> DataFrame:
-        """Windows this batch closes, with their final counts (append output)."""
-        keys = ["event_type", "window_start"]
-        counted = (self.partials.read().filter(F.col("batch_id") <= batch_id)
-                   .groupBy(*keys).agg(F.sum("event_count").cast("bigint").alias("event_count")))
-        done = self.closed.read(before=batch_id)
-        still_open = counted if done is None else counted.join(done.select(*keys), keys, "left_anti")
-        closes = windows.closing_rows(real, still_open, self.minutes)
-        return still_open.join(closes, keys).select(
-            *keys, "event_count", F.col("closed_by.partition").alias("closed_by_partition"),
-            F.col("closed_by.offset").alias("closed_by_offset"))
+    def _running(self, counted: DataFrame, batch_id: int) -> DataFrame:
+        """Totals of the windows still open after this batch's counts, before any closes.
+
+        With zero grace a closed window never gets another count (its later rows
+        are late), so the open windows after the previous batch plus this batch's
+        counts hold every running total that can still change.
+        """
+        previous = self.open.latest(before=batch_id)
+        parts = counted if previous is None else counted.unionByName(previous.select(*KEYS, "event_count"))
+        return parts.groupBy(*KEYS).agg(F.sum("event_count").cast("bigint").alias("event_count"))
 
     def final_counts(self, end_of_input: bool = True) -> DataFrame | None:
         """Windows emitted once closed; at the end of input the open ones follow with nulls."""
