@@ -16,9 +16,11 @@ micro-batch, in log order:
 * windows the batch closes are emitted once with their final counts;
 * each changed window is published as a framed count record (update output).
 
-All state (clocks, partial counts, the count table versions, late reports and
-published updates) lives in per-batch tables (clocks and count table versions
-are cumulative, so only the newest batch is read back) under the job's folder, written
+All state (clocks, partial counts, open windows, count table changes, late
+reports and published updates) lives in per-batch tables (clocks and open
+windows are cumulative, so only the newest batch is read back). The count table
+is merge-on-read: a batch appends only the rows it changes, and a reader keeps
+each window's row from the newest batch that wrote it under the job's folder, written
 once per batch, so a replayed batch or a restart changes nothing.
 """
 
@@ -30,9 +32,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.functions.joins import DEFAULT_BROADCAST_ROWS, probe
 from eventide.operators import log as log_ops
 from eventide.operators import windows
-from eventide.sources import sinks
 from eventide.streaming.common import BatchTable, run_until_done
 from eventide.streaming.dedup_stream import KEPT_SCHEMA
 
@@ -48,7 +50,7 @@ class CountsStream:
         self.partials = BatchTable(spark, f"{out_root}/partials")
         self.late = BatchTable(spark, f"{out_root}/late")
         self.updates = BatchTable(spark, f"{out_root}/updates")
-        self.tables = BatchTable(spark, f"{out_root}/count_table")
+        self.changes = BatchTable(spark, f"{out_root}/count_changes")
         self.closed = BatchTable(spark, f"{out_root}/closed")
         self.open = BatchTable(spark, f"{out_root}/open")
         self.base_table = count_table
@@ -62,7 +64,7 @@ class CountsStream:
             F.lit(-1).cast("bigint").alias("offset"), "event_type", "occurred_at", F.lit(True).alias("_seed"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.tables.has_batch(batch_id):
+        if self.changes.has_batch(batch_id):
             return
         rows = batch.select("log_time", "partition", "offset", "event_type", "occurred_at",
                             F.lit(False).alias("_seed"))
@@ -89,15 +91,9 @@ class CountsStream:
                     self.open.write(running.join(closes.select(*KEYS), KEYS, "left_anti"), batch_id)
                 finally:
                     closes.unpersist()
+                self.changes.write(self._changed_rows(totals, batch_id), batch_id)
             finally:
                 running.unpersist()
-            previous = self.tables.latest(before=batch_id)
-            current = previous if previous is not None else self.base_table
-            if current is None:
-                new_table = totals.withColumn("updated_at", F.current_timestamp())
-            else:
-                new_table = sinks.upsert_counts(current, totals)
-            self.tables.write(new_table, batch_id)
         finally:
             marked.unpersist()
 
@@ -134,9 +130,47 @@ class CountsStream:
         return (reader.parquet(source).writeStream.foreachBatch(self.process)
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
+    def _stored(self, before: int | None = None) -> DataFrame | None:
+        """Base rows (version -1) and the changed rows of earlier batches, each with its version."""
+        changes = self.changes.read(before=before)
+        parts = []
+        if self.base_table is not None:
+            parts.append(self.base_table.select(*KEYS, "event_count", "updated_at", F.lit(-1).cast("bigint").alias("batch_id")))
+        if changes is not None:
+            parts.append(changes.select(*KEYS, "event_count", "updated_at", F.col("batch_id").cast("bigint")))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def _changed_rows(self, totals: DataFrame, batch_id: int) -> DataFrame:
+        """This batch's upserts: new totals stamped no earlier than the rows they replace.
+
+        The touched windows are at most the batch's windows; when their count
+        proves them small they are broadcast to find the replaced rows with a
+        map-side scan of the stored versions.
+        """
+        stamp = F.current_timestamp()
+        fresh = totals.select(*KEYS, "event_count")
+        stored = self._stored(before=batch_id)
+        if stored is None:
+            return fresh.withColumn("updated_at", stamp)
+        small = fresh.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
+        old = (probe(stored, fresh.select(*KEYS), small)
+               .groupBy(*KEYS).agg(F.max("updated_at").alias("_old_updated")))
+        return (fresh.join(old, KEYS, "left")
+                .withColumn("updated_at", F.greatest(stamp, F.coalesce(F.col("_old_updated"), stamp)))
+                .drop("_old_updated"))
+
     def count_table(self) -> DataFrame | None:
-        latest = self.tables.latest()
-        return latest if latest is not None else self.base_table
+        """The count table: per window, the row of the newest version that wrote it (merge on read)."""
+        stored = self._stored()
+        if stored is None:
+            return None
+        newest = stored.groupBy(*KEYS).agg(F.max_by(F.struct("event_count", "updated_at"), "batch_id").alias("_r"))
+        return newest.select(*KEYS, "_r.event_count", "_r.updated_at")
 
     def window_counts(self) -> DataFrame | None:
         partials = self.partials.read()
