@@ -49,6 +49,14 @@ def test_sampled_spans_are_whole_kept_traces(spark):
 
 
 def test_trace_sample_spans_on_tables(spark, data_dir):
+    _check_trace_sample_spans(spark, data_dir)
+
+
+def test_trace_sample_spans_on_odd_rows(spark, odd_dir):
+    _check_trace_sample_spans(spark, odd_dir)
+
+
+def _check_trace_sample_spans(spark, data_dir):
     from collections import Counter
 
     from eventide.plans import metric_jobs
