@@ -51,6 +51,7 @@ class CountsStream:
         self.late = BatchTable(spark, f"{out_root}/late")
         self.updates = BatchTable(spark, f"{out_root}/updates")
         self.changes = BatchTable(spark, f"{out_root}/count_changes")
+        self.snapshots = BatchTable(spark, f"{out_root}/count_snapshots")
         self.closed = BatchTable(spark, f"{out_root}/closed")
         self.open = BatchTable(spark, f"{out_root}/open")
         self.base_table = count_table
@@ -131,13 +132,26 @@ class CountsStream:
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
     def _stored(self, before: int | None = None) -> DataFrame | None:
-        """Base rows (version -1) and the changed rows of earlier batches, each with its version."""
-        changes = self.changes.read(before=before)
+        """The newest snapshot (or the base rows, version -1) and the changed rows written after it.
+
+        Rows carry the batch that wrote them (a snapshot's rows carry the batch it
+        was taken at), so the newest version of a window is the one to keep.
+        """
+        ids = [i for i in self.snapshots.batch_ids() if before is None or i < before]
         parts = []
-        if self.base_table is not None:
-            parts.append(self.base_table.select(*KEYS, "event_count", "updated_at", F.lit(-1).cast("bigint").alias("batch_id")))
+        if ids:
+            since = ids[-1]
+            parts.append(self.snapshots.latest(before=since + 1)
+                         .select(*KEYS, "event_count", "updated_at", F.lit(since).cast("bigint").alias("batch_id")))
+        else:
+            since = -1
+            if self.base_table is not None:
+                parts.append(self.base_table.select(*KEYS, "event_count", "updated_at",
+                                                    F.lit(-1).cast("bigint").alias("batch_id")))
+        changes = self.changes.read(before=before)
         if changes is not None:
-            parts.append(changes.select(*KEYS, "event_count", "updated_at", F.col("batch_id").cast("bigint")))
+            parts.append(changes.filter(F.col("batch_id") > since)
+                         .select(*KEYS, "event_count", "updated_at", F.col("batch_id").cast("bigint")))
         if not parts:
             return None
         out = parts[0]
@@ -145,6 +159,20 @@ class CountsStream:
             out = out.unionByName(p)
         return out
 
+    def compact(self) -> bool:
+        """Write the merged count table as a snapshot at the newest batch; returns whether it wrote.
+
+        Later reads and upserts start from the snapshot and only the changes after
+        it, so the cost of reading the table stops growing with the number of
+        batches. Run it between micro-batches (e.g. after a stream run); a snapshot
+        that already exists for that batch is left as it is.
+        """
+        done = self.changes.batch_ids()
+        if not done:
+            return False
+        table = self.count_table()
+        return self.snapshots.write(table, done[-1]) if table is not None else False
+
     def _changed_rows(self, totals: DataFrame, batch_id: int) -> DataFrame:
         """This batch's upserts: new totals stamped no earlier than the rows they replace.
 
