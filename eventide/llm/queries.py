@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import exact_dedup, packing, sharding, token_store
+from eventide.llm import exact_dedup, near_dedup, packing, sharding, token_store, toxicity, url_rules
 from eventide.llm.encoding import default_vocabulary
 from eventide.session import work_dir
 from eventide.sources.tables import table_path
 
 
+URL_RULES = (  # verdict, host, path
+    ("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"), ("block", "net", "/fr/"),
+)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
@@ -42,3 +48,26 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with equal texts, found with a fresh digest index; the largest doc_id of each stays."""
     index = exact_dedup.DigestIndex(spark, work_dir(spark, "digest-index"))
     return index.add(_table(spark, data_dir, "documents"))
+
+
+def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages may be used, by the rules for their urls; a url without a rule is allowed."""
+    return url_rules.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def _held_out() -> Column:
+    """Whether a document is kept out of training: one in five, by its doc_id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that the held-out documents took no part in."""
+    docs, labels = (_table(spark, data_dir, t) for t in ("documents", "labels"))
+    model = toxicity.train(docs, labels.filter(~_held_out()))
+    scored = docs.select("doc_id", _held_out().alias("held_out"), toxicity.toxicity(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles are at least 80 % alike; the smallest doc_id stays."""
+    return near_dedup.near_duplicates(_table(spark, data_dir, "documents"))

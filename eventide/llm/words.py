@@ -62,10 +62,15 @@ def hash_segments(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return h
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of every text, in order, and the n + 1 offsets of the texts among the words."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, marks: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of every text, in order, and the n + 1 offsets of the texts among the words.
+
+    With ``marks``, ASCII characters other than letters and digits part words as white space does.
+    """
     low = data + ((data - np.uint8(65) < 26).view(np.uint8) << np.uint8(5))
     ink = ~((data - np.uint8(9) < 5) | (data == 32))
+    if marks:
+        ink &= (low - np.uint8(97) < 26) | (low - np.uint8(48) < 10) | (low >= 128)
     ink[-8:] = False
     edge = np.zeros(len(data), bool)  # a text begins here, so a word cannot reach over this point
     edge[offsets[:-1]] = True
