@@ -74,11 +74,10 @@ class Encoder:
         self.used += len(ids)
         return self.used - len(ids)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and the n + 1 offsets of the texts among them."""
+    def _look_up(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each segment of the texts begins, where its ids are in the pool, and how many it has."""
         if self.used > POOL_IDS:
             self.clear()
-        data, offsets = text_bytes(texts)
         starts = segment_starts(data, offsets)
         lengths = np.diff(np.append(starts, offsets[-1]))
         keys = hash_segments(data, starts, lengths)
@@ -98,11 +97,35 @@ class Encoder:
             at[new], size[new] = begins[which], sizes[which]
             slot, kept = np.unique(slots[first], return_index=True)
             self.keys[slot], self.at[slot], self.size[slot] = keys[first][kept], begins[kept], sizes[kept]
+        return starts, at, size
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and the n + 1 offsets of the texts among them."""
+        data, offsets = text_bytes(texts)
+        starts, at, size = self._look_up(data, offsets)
         ends = np.cumsum(size, dtype=np.int64)
         total = int(ends[-1]) if len(ends) else 0
         ids = self.pool[np.arange(total) + np.repeat(at - (ends - size), size)]
         return ids, np.concatenate([[0], ends])[np.searchsorted(starts, offsets)]
 
+    def count(self, texts: pa.Array, leaf: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The characters and ids of the texts by leaf, and the n + 1 offsets of the texts among the leaves.
+
+        A leaf has about ``leaf`` bytes. All but the first of a text begin with white space after a visible character.
+        """
+        data, offsets = text_bytes(texts)
+        starts, _, size = self._look_up(data, offsets)
+        owner = np.searchsorted(offsets, starts, "right") - 1
+        may = np.flatnonzero(_SPACE[data[starts]] | (starts == offsets[owner])) if len(starts) else starts
+        block = (starts[may] - offsets[owner[may]]) // leaf
+        new = np.ones(len(may), bool)
+        new[1:] = (block[1:] != block[:-1]) | (owner[may][1:] != owner[may][:-1])
+        first = may[new]
+        if not len(first):
+            return first, first, np.zeros(len(offsets), np.int64)
+        chars = np.add.reduceat((data[: offsets[-1]] & 0xC0) != 0x80, starts[first], dtype=np.int64)
+        return chars, np.add.reduceat(size, first, dtype=np.int64), np.searchsorted(owner[first], np.arange(len(offsets)))
+
 
 @functools.cache
 def encoder(path: str) -> Encoder:

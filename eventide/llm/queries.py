@@ -7,7 +7,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import exact_dedup, near_dedup, packing, sharding, token_store, toxicity, url_rules
+from eventide.llm import decontamination, disclosure, exact_dedup, near_dedup, packing, sharding, token_store, toxicity, url_rules
 from eventide.llm.encoding import default_vocabulary
 from eventide.session import work_dir
 from eventide.sources.tables import table_path
@@ -71,3 +71,25 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 80 % alike; the smallest doc_id stays."""
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What personal data, and which terms that reveal it, every document holds and where.
+
+    A span is written kind:start:end; base_sha256 is the digest of those found by pattern alone.
+    """
+    found = disclosure.sanitise(_table(spark, data_dir, "documents")).select("doc_id", "spans")
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+    return found.select("doc_id", *map(count, disclosure.PATTERNS), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold passages of benchmark items, and which."""
+    return decontamination.contaminated(*(_table(spark, data_dir, t) for t in ("documents", "benchmark")))
