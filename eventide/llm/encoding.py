@@ -18,7 +18,8 @@ from eventide.llm.words import hash_segments, slices, text_bytes
 
 VOCABULARY = "byte_bpe_50k.json"
 SLOT_BITS = 21  # the table remembers at most 2 ** SLOT_BITS segments
-POOL_IDS = 16_000_000  # ids the table may hold before it starts afresh
+AT_ONCE = 1000  # segments given to the tokenizer in one call, whose results take far more memory than the ids
+POOL_IDS = 8_000_000  # ids the table may hold before it starts afresh
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -69,7 +70,7 @@ class Encoder:
 
     def _add(self, ids: np.ndarray) -> int:
         if self.used + len(ids) > len(self.pool):
-            self.pool = np.concatenate([self.pool, np.zeros(max(len(ids), len(self.pool)), np.uint32)])
+            self.pool = np.concatenate([self.pool, np.zeros(len(ids) + 1_000_000, np.uint32)])
         self.pool[self.used : self.used + len(ids)] = ids
         self.used += len(ids)
         return self.used - len(ids)
@@ -87,10 +88,8 @@ class Encoder:
             _, first, which = np.unique(keys[new], return_index=True, return_inverse=True)
             first = new[first]
             raw = data.tobytes()
-            found = self.tokenizer.encode_batch_fast(
-                [raw[s : s + n].decode() for s, n in zip(starts[first].tolist(), lengths[first].tolist(), strict=True)],
-                add_special_tokens=False)
-            ids = [x.ids for x in found]
+            texts = [raw[s : s + n].decode() for s, n in zip(starts[first].tolist(), lengths[first].tolist(), strict=True)]
+            ids = [x.ids for k in range(0, len(texts), AT_ONCE) for x in self.tokenizer.encode_batch_fast(texts[k : k + AT_ONCE], add_special_tokens=False)]
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
             begin = self._add(np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum())))
             begins = begin + np.cumsum(sizes) - sizes

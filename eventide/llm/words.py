@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 LONG_WORD = 256  # bytes; longer words are hashed one by one
-SLICE_BYTES = 4_000_000  # texts are handled in runs of about so many bytes, which bounds the temporary arrays
+SLICE_BYTES = 1_000_000  # texts are handled in runs of about so many bytes, which bounds the temporary arrays
 
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _LOW = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [2**64 - 1], dtype=np.uint64)
