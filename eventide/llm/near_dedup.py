@@ -1,14 +1,12 @@
 """Near-duplicate documents by SuperMinHash signatures, confirmed on full shingle sets.
 
 Documents with the same shingle set are one node from the start. Nodes whose signatures agree in a band share a
-bucket. Comparing all of a bucket's nodes would take the square of its size, so it is done in two steps:
+bucket; those of a bucket whose signatures are alike as a whole belong to one cluster, with all they lead to. Then the
+full sets of each cluster are compared, every one with every other, and the links found give the groups.
 
-1. every node is compared with a bounded block of its bucket and linked with its most similar ones there, which
-   joins nearly all of a group of copies into one component;
-2. nodes still outside a bucket's main component are compared with all nodes of the bucket in other components.
-
-So no candidate is left out, and pairs inside a component that is already joined are never made. Every link is
-confirmed on the full sets before it counts.
+Comparisons happen inside tasks, on blocks of bounded size: a large bucket or cluster is cut into blocks, and each two
+blocks that may hold a new link are a unit of work. A unit yields no more links than it has nodes, however many pairs
+are alike, so large groups of copies don't multiply.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.components import components
@@ -27,7 +25,8 @@ from eventide.llm.words import mix, shingles, slices, text_bytes, word_hashes
 
 BANDS, BAND_ROWS = 24, 4  # a pair with similarity 0.8 shares no band in one of 300,000 cases
 SLOTS = BANDS * BAND_ROWS
-BLOCK = 1024  # nodes of a bucket that are compared at once
+BLOCK = 1024  # signatures of a bucket in a block
+BLOCK_ELEMENTS = 400_000  # shingles of a cluster in a block, about
 
 
 def signatures(elements: np.ndarray, bounds: np.ndarray, slots: int = SLOTS) -> np.ndarray:
@@ -97,16 +96,26 @@ def _agreeing(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return out
 
 
-def _compare(pairs_of: Callable[[pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray]]):
-    """A function for mapInArrow that yields the pairs of nodes that ``pairs_of`` finds in each unit of work."""
+def joined_with(alike: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix the first row that it is joined with, directly or through others."""
+    label = np.arange(len(alike))
+    while True:
+        least = np.minimum(label, np.where(alike, label, len(alike)).min(axis=1, initial=len(alike)))
+        least = np.minimum(least, least[least])
+        if (least == label).all():
+            return label
+        label = least
+
+
+def _links(alike_in: Callable[[pa.Table], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for mapInArrow: links that join the nodes of each unit of work as the matrix made from it does."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[bytes, bytes]] = []
         for unit in _groups(batches, "unit"):
             if unit.num_rows > 1:
-                marks = np.frombuffer(b"".join(unit.column("signature").to_pylist()), "<u2").reshape(-1, SLOTS)
-                nodes = unit.column("node").to_pylist()
-                found += {(min(nodes[i], nodes[j]), max(nodes[i], nodes[j])) for i, j in zip(*pairs_of(unit, marks), strict=True)}
+                nodes, label = unit.column("node").to_pylist(), joined_with(alike_in(unit))
+                found += [(max(nodes[i], nodes[k]), min(nodes[i], nodes[k])) for i, k in enumerate(label.tolist()) if nodes[i] != nodes[k]]
             if len(found) > 50_000:
                 yield pa.record_batch([pa.array([x[k] for x in found], pa.binary()) for k in (0, 1)], ["a", "b"])
                 found = []
@@ -115,6 +124,21 @@ def _compare(pairs_of: Callable[[pa.Table, np.ndarray], tuple[np.ndarray, np.nda
     return run
 
 
+def similar_sets(elements: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the sets share at least ``percent`` of a hundred of their union, as a symmetric matrix."""
+    size = np.array([len(x) for x in elements])
+    kinds, code = np.unique(np.concatenate(elements), return_inverse=True)
+    starts = np.cumsum(size) - size
+    out = np.zeros((len(size), len(size)), bool)
+    own = np.zeros(len(kinds), bool)
+    for i, (at, n) in enumerate(zip(starts.tolist(), size.tolist(), strict=True)):
+        own[code[at : at + n]] = True
+        both = np.add.reduceat(own[code], starts, dtype=np.int64)
+        out[i] = 100 * both >= percent * (size + n - both)
+        own[code[at : at + n]] = False
+    return out
+
+
 def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataFrame:
     """Find the groups of documents (doc_id, text) that are linked by similar shingle sets.
 
@@ -123,7 +147,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataF
     row's own. A text of fewer words than ``width`` is one shingle; one without words, or null, is linked with
     nothing. Rows that repeat a doc_id share its component if their texts do.
     """
-    lowest = SLOTS * percent / 100 - 6 * (SLOTS * percent / 100 * (1 - percent / 100)) ** 0.5  # six standard deviations
+    lowest = SLOTS * percent / 100 - 5 * (SLOTS * percent / 100 * (1 - percent / 100)) ** 0.5  # five standard deviations
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,88 +166,53 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataF
     groups = stored(groups, "shingle-sets")
     first = described.join(groups.select("node", F.col("lowest").alias("doc_id")), ["node", "doc_id"], "left_semi").dropDuplicates(["node"])
 
-    banded = first.select("node", F.posexplode("bands").alias("band", "key"))
+    banded = first.select("node", F.explode("bands").alias("key"))
     shared = banded.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    members = stored(banded.join(shared, "key").join(first.select("node", "signature", "n_shingles"), "node"), "buckets")
-
-    def nearest(unit: pa.Table, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each node of a block with the one most like it, and with the one most like it among those before it."""
-        same = _agreeing(marks, marks)
-        np.fill_diagonal(same, -1)
-        before = np.tril(same + 1) - 1
-        left = np.tile(np.arange(len(marks)), 2)
-        right = np.concatenate([same.argmax(axis=1), before.argmax(axis=1)])
-        alike = np.concatenate([same.max(axis=1), before.max(axis=1)]) >= lowest
-        return left[alike], right[alike]
-
-    def across(unit: pa.Table, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of an outlying node and one of another component that may be similar, in the first band they share."""
-        outer = unit.column("outer").to_numpy()
-        left, right = np.flatnonzero(outer), np.flatnonzero(~outer)
-        part = np.unique(unit.column("component").to_pylist(), return_inverse=True)[1]
-        size, band = unit.column("n_shingles").to_numpy(), unit.column("band")[0].as_py()
-        may = (_agreeing(marks[left], marks[right]) >= lowest) & (part[left][:, None] != part[right])
-        may &= 100 * np.minimum(size[left][:, None], size[right]) >= percent * np.maximum(size[left][:, None], size[right])
-        i, j = np.nonzero(may)
-        i, j = left[i], right[j]
-        agree = (marks[i] == marks[j]).reshape(-1, BANDS, BAND_ROWS).all(axis=2)
-        new = agree.argmax(axis=1) == band if len(i) else np.zeros(0, bool)
-        return i[new], j[new]
-
-    def units(rows: DataFrame, find: Callable) -> DataFrame:
-        return rows.repartition("unit").sortWithinPartitions("unit").mapInArrow(_compare(find), "a binary, b binary").distinct()
-
-    def sets(nodes: DataFrame) -> DataFrame:
-        """The full shingle sets of nodes, made anew from the text of one document each."""
-
-        def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for rows in slices(batch):
-                    elements, bounds, digests = shingle_sets(rows, width)
-                    raw = [elements[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                    yield pa.record_batch([pa.array(digests, pa.binary()), pa.array(raw, pa.binary())], ["node", "elements"])
-
-        ids = groups.join(nodes, "node", "left_semi").select(F.col("lowest").alias("doc_id"))
-        return stored(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(make, "node binary, elements binary")
-                      .filter("node is not null").dropDuplicates(["node"]), "full-sets")
-
-    @F.arrow_udf("boolean")
-    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(a, b, strict=True):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-            both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-            out.append(100 * both >= percent * (len(x) + len(y) - both))
-        return pa.array(out, pa.bool_())
-
-    def confirmed(pairs: DataFrame, full: DataFrame) -> DataFrame:
-        a, b = (full.select(F.col("node").alias(k), F.col("elements").alias(f"of_{k}")) for k in ("a", "b"))
-        return pairs.join(a, "a").join(b, "b").filter(similar("of_a", "of_b")).select("a", "b")
-
-    def nodes_of(pairs: DataFrame) -> DataFrame:
-        return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-
-    block = F.xxhash64("key", F.pmod(F.xxhash64("node", "key"), F.ceil(F.col("n") / BLOCK)))
-    pairs = stored(units(members.select("node", "signature", block.alias("unit")), nearest), "pairs")
-    full = sets(nodes_of(pairs))
-    links = stored(confirmed(pairs, full), "confirmed")
-    joined = components(links)
-
-    placed = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    parts = placed.groupBy("key", "component").agg(F.count("*").alias("size"))
-    main = parts.groupBy("key").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.max("size").alias("size"), F.count("*").alias("parts"))
-    still = stored(placed.join(main.filter("parts > 1"), "key"), "open-buckets")
-    outer, lefts, rights = F.col("component") != F.col("main"), F.ceil((F.col("n") - F.col("size")) / BLOCK), F.ceil(F.col("n") / BLOCK)
-    spread = F.xxhash64("node")
-    columns = ["node", "signature", "component", "n_shingles", "band"]
-    left = still.filter(outer).select(*columns, F.lit(True).alias("outer"), "key", F.pmod(spread, lefts).alias("i"), F.explode(F.sequence(F.lit(0), rights - 1)).alias("j"))
-    right = still.select(*columns, F.lit(False).alias("outer"), "key", F.explode(F.sequence(F.lit(0), lefts - 1)).alias("i"), F.pmod(spread, rights).alias("j"))
-    work = left.union(right).withColumn("unit", F.xxhash64("key", "i", "j")).drop("key", "i", "j")
-    more = stored(units(work, across).join(pairs, ["a", "b"], "left_anti"), "pairs")
-    missing = nodes_of(more).join(full, "node", "left_anti")
-    if not missing.isEmpty():
-        full = full.union(sets(missing))
-    joined = components(links.union(confirmed(more, full)))
+    members = stored(banded.join(shared, "key").join(first.select("node", "signature"), "node"), "buckets")
+
+    def alike_signatures(unit: pa.Table) -> np.ndarray:
+        marks = np.frombuffer(b"".join(unit.column("signature").to_pylist()), "<u2").reshape(-1, SLOTS)
+        return _agreeing(marks, marks) >= lowest
+
+    def alike_sets(unit: pa.Table) -> np.ndarray:
+        return similar_sets([np.frombuffer(x, np.uint64) for x in unit.column("elements").to_pylist()], percent)
+
+    def links(rows: DataFrame, alike: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+        return rows.repartition("unit").sortWithinPartitions("unit").mapInArrow(_links(alike), "a binary, b binary")
+
+    def block(count: Column) -> Column:
+        return F.pmod(F.xxhash64("node", "key"), count)
+
+    blocks = F.ceil(F.col("n") / BLOCK)
+    near = components(links(members.select("node", "signature", F.xxhash64("key", block(blocks)).alias("unit")), alike_signatures))
+    large = members.filter(F.col("n") > BLOCK).join(near, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parts = large.groupBy("key", "component").agg(F.count("*").alias("size")).groupBy("key").agg(
+        F.max_by("component", F.struct("size", "component")).alias("main"), F.max("size").alias("size"), F.count("*").alias("parts"))
+    large = stored(large.join(parts.filter("parts > 1"), "key"), "large-buckets")
+    if not large.isEmpty():  # nodes outside a bucket's main cluster meet all others of the bucket
+        outer = F.ceil((F.col("n") - F.col("size")) / BLOCK)
+        left = large.filter("component != main").select("node", "signature", "key", block(outer).alias("i"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("j"))
+        right = large.select("node", "signature", "key", F.explode(F.sequence(F.lit(0), outer - 1)).alias("i"), block(blocks).alias("j"))
+        work = left.union(right).select("node", "signature", F.xxhash64("key", "i", "j").alias("unit"))
+        near = components(links(work, alike_signatures).union(near.toDF("a", "b")))
+
+    clusters = near.union(near.select("component", "component").distinct()).toDF("node", "key")
+    clusters = groups.join(clusters, "node").select("node", "key", "lowest", "n_shingles")
+    sizes = clusters.groupBy("key").agg(F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS).alias("blocks"))
+    clusters = stored(clusters.join(sizes, "key").withColumn("block", block(F.col("blocks"))), "clusters")
+
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch):
+                elements, bounds, digests = shingle_sets(rows, width)
+                raw = [elements[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                yield pa.record_batch([pa.array(digests, pa.binary()), pa.array(raw, pa.binary())], ["node", "elements"])
+
+    texts = docs.select("doc_id", "text").join(clusters.select(F.col("lowest").alias("doc_id")), "doc_id", "left_semi")
+    sets = texts.mapInArrow(full_sets, "node binary, elements binary").dropDuplicates(["node"])
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    work = clusters.select("node", "key", "block", other.alias("other")).select("node", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("unit"))
+    joined = components(links(work.join(sets, "node"), alike_sets))
 
     named = groups.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("lowest").alias("component_id"))

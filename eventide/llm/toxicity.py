@@ -53,7 +53,7 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
 
 
-def ftrl(rows: list[tuple[np.ndarray, int]], epochs: int = 4, alpha: float = 1.0, beta: float = 1.0, l1: float = 8.0, l2: float = 1.0) -> Model:
+def ftrl(rows: list[tuple[np.ndarray, int]], epochs: int = 2, alpha: float = 1.0, beta: float = 1.0, l1: float = 8.0, l2: float = 1.0) -> Model:
     """Fit a model to (features, label) rows, one after the other. The bias is the last coordinate and has no L1.
 
     Toxic rows are few, so each counts for the square root of the number of clean rows to a toxic one.
