@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm import decontamination, disclosure, exact_dedup, near_dedup, packing, sharding, token_store, toxicity, url_rules
 from eventide.llm.encoding import default_vocabulary
+from eventide.llm.rows import text_session
 from eventide.session import work_dir
 from eventide.sources.tables import table_path
 
@@ -20,6 +21,7 @@ URL_RULES = (  # verdict, host, path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    text_session(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.session import work_dir
@@ -12,6 +12,14 @@ from eventide.session import work_dir
 # Keys that hold more than 1 / HEAVY_KEYS of all rows are joined by broadcast; there are at most HEAVY_KEYS of them.
 HEAVY_KEYS = 10_000
 
+# Texts and shingle sets take kilobytes a row, so fewer rows than Spark's default go to Python at once.
+ROWS_AT_ONCE = 1_000
+
+
+def text_session(spark: SparkSession) -> None:
+    """Bound the memory that texts take on their way to Python and back, for the jobs that follow in a session."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+
 
 def ranked(rows: DataFrame, by: str, order: Sequence[str], out: str, slices: int = 256) -> DataFrame:
     """Number the rows of each value of ``by`` from 0 without gaps.

@@ -100,7 +100,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
                 yield pa.record_batch([rows.column("doc_id"), rows.column("toxic"), pa.array(data, pa.binary())], ["doc_id", "toxic", "places"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(np.frombuffer(p, "<i4"), t) for b in batches for p, t in zip(b.column("places").to_pylist(), b.column("toxic").to_pylist(), strict=True)]
+        rows = [(np.frombuffer(p.as_buffer(), "<i4"), t) for b in batches for p, t in zip(b.column("places"), b.column("toxic").to_pylist(), strict=True)]
         model = ftrl(rows)
         yield pa.record_batch([pa.array([model.places.tobytes()]), pa.array([model.weights.tobytes()]), pa.array([model.bias])], ["places", "weights", "bias"])
 
