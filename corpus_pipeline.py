@@ -7,40 +7,45 @@ All but the last return the columns of ``docs``. Documents are known by their do
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventide.llm import decontamination, exact_dedup, near_dedup, packing, toxicity
 from eventide.llm.encoding import default_vocabulary
+from eventide.llm.rows import text_session
 from eventide.session import work_dir
 from eventide.sources.tables import table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that a model trained on the labelled ones scores below one half."""
+    text_session(spark)
     model = toxicity.train(docs, spark.read.parquet(table_path(data_dir, "labels")))
     return docs.filter(toxicity.toxicity(model) < 0.5)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text, the one with the largest doc_id."""
+    text_session(spark)
     found = exact_dedup.DigestIndex(spark, work_dir(spark, "digest-index")).add(docs)
     return docs.join(found.filter("kept").select("doc_id"), "doc_id", "left_semi")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group linked by five-word shingles that are at least 80 % alike."""
+    text_session(spark)
     found = near_dedup.near_duplicates(docs, width=5)
     return docs.join(found.filter("kept").select("doc_id"), "doc_id", "left_semi")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents without passages of benchmark items."""
+    text_session(spark)
     found = decontamination.contaminated(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
     return docs.join(found.select("doc_id"), "doc_id", "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Say where each piece of each document lies in training sequences of 2,048 tokens."""
+    text_session(spark)
     return packing.pack(packing.cut(docs, default_vocabulary()))
 
 
