@@ -49,7 +49,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WOR
     worded = docs.select("doc_id", words(F.col("text")).alias("words")).filter(F.size("words") > 0)
     seeds = _seeds(items, "item_id").withColumnRenamed("at", "item_at").distinct()
     hits = _seeds(worded, "doc_id").join(bounded_broadcast(seeds, BROADCAST_SEEDS), "seed")
-    hits = stored(hits.select("doc_id", "item_id", "at", "item_at").distinct(), "seed-hits")
+    # of the hits on one alignment of document and item, one in every SPAN words of the item is enough to verify it
+    hits = hits.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), F.floor(F.col("item_at") / SPAN).alias("part"))
+    hits = stored(hits.agg(F.min("item_at").alias("item_at")).select("doc_id", "item_id", (F.col("item_at") + F.col("shift")).alias("at"), "item_at"), "seed-hits")
 
     near = worded.join(bounded_broadcast(hits), "doc_id").join(items.select("item_id", F.col("words").alias("item_words")), "item_id")
     before = F.least(F.col("at"), F.col("item_at"), F.lit(REACH))

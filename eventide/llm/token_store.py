@@ -104,7 +104,7 @@ def write_store(docs: DataFrame, path: str, vocabulary: str, end_id: int = 0) ->
 def read_store(spark: SparkSession, path: str, take: Callable[[np.ndarray], object], kind: str) -> DataFrame:
     """Every document of a store: doc_id, start, n_tokens and ``value``, what ``take`` makes of its ids.
 
-    ``start`` counts the ids of all documents before it. ``kind`` is the SQL type of ``value``.
+    ``start`` counts the ids of all documents before it. ``kind`` is the SQL type of ``value``; whole numbers are ``long``.
     """
     table = spark.read.parquet(f"{path}/documents")
     token = np.array([r.id for r in spark.read.parquet(f"{path}/ranks").orderBy("rank").collect()], dtype=np.uint32)
