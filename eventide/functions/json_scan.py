@@ -32,7 +32,8 @@ def _reject_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
-_DECODER = json.JSONDecoder(parse_constant=_reject_constant)
+# whole numbers are read as floats, which have no limit of digits; their text is what counts
+_DECODER = json.JSONDecoder(parse_constant=_reject_constant, parse_int=float)
 _SCAN_VALUE = _DECODER.scan_once
 
 
@@ -125,7 +126,7 @@ def scan_envelope(body: str | None):
     time = by_key.get("occurred_at")
     if time is not None:
         raw = body[time[1]:time[2]]
-        if _INTEGER.match(raw):
+        if len(raw) <= 20 and _INTEGER.match(raw):
             value = int(raw)
             if value != 0 and _INT64_MIN <= value <= _INT64_MAX:
                 occurred_at = value
@@ -173,11 +174,24 @@ def simple_upper(text: str) -> str:
     return "".join(out)
 
 
+_PART = re.compile(r"\\u([0-9a-fA-F]{4})|\\.|[^\\]+")
+
+
+def _upper_part(part: re.Match) -> str:
+    """A stretch of a JSON string as written, or one of its escapes, in upper case."""
+    text = part[0]
+    if part[1]:
+        letter = chr(int(part[1], 16))
+        upper = simple_upper(letter)
+        return text if upper == letter else f"\\u{ord(upper):04x}"
+    return text if text[0] == "\\" else simple_upper(text)
+
+
 def upper_field(payload: str | None, field: str = "currency"):
     """(ok, payload): upper-case a top-level string member in place.
 
-    Every other byte of the payload is kept. A member written with escapes is
-    re-encoded after upper-casing; a plain one is upper-cased where it stands.
+    Every other byte of the payload is kept. Of the escapes in the member only
+    those that stand for a letter change.
     """
     if payload is None:
         return (None, None)
@@ -191,11 +205,7 @@ def upper_field(payload: str | None, field: str = "currency"):
             if not isinstance(value, str):
                 return (True, payload)
             raw = payload[start:end]
-            if "\\" in raw:
-                new_raw = json.dumps(simple_upper(_utf8_safe(value)), ensure_ascii=False)
-            else:
-                new_raw = '"' + simple_upper(raw[1:-1]) + '"'
-            return (True, payload[:start] + new_raw + payload[end:])
+            return (True, payload[:start] + _PART.sub(_upper_part, raw) + payload[end:])
     return (True, payload)
 
 

@@ -1,8 +1,8 @@
 """Trace assembly and sampling over exported spans.
 
 Spans exported twice count once. Everything is keyed by ``trace_id``: span
-parents are resolved by an equi-join on (trace_id, span_id), depth by a bounded
-number of such joins, and per-trace facts by one aggregate that the sampling
+parents are resolved by an equi-join on (trace_id, span_id), depth by a few
+such joins, and per-trace facts by one aggregate that the sampling
 and search operators share.
 """
 
@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from eventide.functions import quantiles
 from eventide.session import materialize
 
-MAX_DEPTH = 64
-
 
 def distinct_spans(spans: DataFrame) -> DataFrame:
     return spans.dropDuplicates(["trace_id", "span_id"])
@@ -34,35 +32,25 @@ def with_parent(spans: DataFrame) -> DataFrame:
     return joined.drop("_p_trace", "_p_span").withColumn("parent_found", F.coalesce("parent_found", F.lit(False)))
 
 
-def depths(spans: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def depths(spans: DataFrame) -> DataFrame:
     """(trace_id, span_id, depth): ancestors reachable through exported parents.
 
-    Iterative frontier expansion: each round joins the current ancestor of every
-    span to its own parent, so the number of rounds is the deepest chain, not
-    the number of spans. Each round's frontier is checkpointed to cut lineage,
-    rounds stop once the frontier is empty, and ``max_depth`` bounds them
-    against parent cycles.
+    Every span points to an ancestor and knows how far up it is, its parent at
+    first. Each round it takes over the pointer of the span it points to, which
+    doubles the distance: a chain of n spans takes log2(n) rounds. Spans whose
+    parents run in a circle have no root and get depth 0.
     """
-    edges = spans.filter(F.col("parent_span_id").isNotNull()).select(
-        "trace_id", F.col("span_id").alias("_child"), F.col("parent_span_id").alias("_parent"))
-    known = spans.select("trace_id", F.col("span_id").alias("_known"))
-    edges = edges.join(known, (edges["trace_id"] == known["trace_id"]) & (edges["_parent"] == known["_known"]),
-                       "left_semi")
-    frontier = edges.select("trace_id", F.col("_child").alias("span_id"), F.col("_parent").alias("_anc"),
-                            F.lit(1).alias("depth"))
-    step = edges.select(F.col("trace_id").alias("_e_trace"), F.col("_child").alias("_e_child"),
-                        F.col("_parent").alias("_e_parent"))
-    result = frontier
-    for _ in range(max_depth - 1):
-        nxt = (frontier.join(step, (frontier["trace_id"] == step["_e_trace"]) & (frontier["_anc"] == step["_e_child"]))
-               .select("trace_id", "span_id", F.col("_e_parent").alias("_anc"), (F.col("depth") + 1).alias("depth")))
-        nxt = materialize(nxt)
-        if nxt.limit(1).count() == 0:
+    known = spans.select("trace_id", F.col("span_id").alias("up"))
+    edges = spans.select("trace_id", "span_id", F.col("parent_span_id").alias("up")).join(known, ["trace_id", "up"], "left_semi")
+    at = materialize(edges.select("trace_id", "span_id", "up", F.lit(1).alias("depth")))
+    longest = at.groupBy("trace_id").count().agg(F.max("count")).first()[0] or 0
+    for _ in range(longest.bit_length()):
+        above = at.select("trace_id", F.col("span_id").alias("up"), F.col("up").alias("_top"), F.col("depth").alias("_more"))
+        at = materialize(at.join(above, ["trace_id", "up"], "left").select(
+            "trace_id", "span_id", F.col("_top").alias("up"), (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth")))
+        if at.filter("up is not null").isEmpty():
             break
-        result = result.unionByName(nxt)
-        frontier = nxt
-    deepest = result.groupBy("trace_id", "span_id").agg(F.max("depth").alias("depth"))
-    return deepest
+    return at.select("trace_id", "span_id", F.when(F.col("up").isNull(), F.col("depth")).otherwise(0).alias("depth"))
 
 
 def trace_waterfall(spans: DataFrame) -> DataFrame:

@@ -63,8 +63,9 @@ def mark_late(rows: DataFrame, minutes: int = 1, group_col: str = "event_type",
     """Add window_start, clock and late (zero grace, one clock per group)."""
     with_clock = running_clock(rows, group_col, time_col, order, bucket=bucket)
     ws = window_start(F.col(time_col), minutes)
-    return with_clock.withColumn("window_start", ws).withColumn(
-        "late", F.coalesce(F.col("window_start") + F.lit(minutes * MINUTE_MS) <= F.col("clock"), F.lit(False)))
+    width = minutes * MINUTE_MS  # windows are compared by number, as their ends may not fit 64 bits
+    late = floor_div(F.col(time_col), width) < floor_div(F.col("clock"), width)
+    return with_clock.withColumn("window_start", ws).withColumn("late", F.coalesce(late, F.lit(False)))
 
 
 def counted_windows(marked: DataFrame, group_col: str = "event_type", out_col: str | None = None) -> DataFrame:
@@ -105,8 +106,9 @@ def closing_rows(marked: DataFrame, open_windows: DataFrame, minutes: int = 1, g
                                F.lit(None).cast(steps.schema["_pos"].dataType).alias("_pos"))
     marks = steps.select(group_col, F.lit(None).cast("bigint").alias("window_start"), "_g", F.lit(1).alias("_kind"),
                          "_pos")
-    scan = Window.partitionBy(group_col).orderBy("_g", "_kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    matched = wins.unionByName(marks).withColumn("_close", F.first("_pos", ignorenulls=True).over(scan))
+    # from the last window back: a frame that only grows is scanned once
+    scan = Window.partitionBy(group_col).orderBy(F.desc("_g"), F.desc("_kind")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    matched = wins.unionByName(marks).withColumn("_close", F.last("_pos", ignorenulls=True).over(scan))
     return (matched.filter((F.col("_kind") == 0) & F.col("_close").isNotNull())
             .select(group_col, "window_start", F.col("_close").alias("closed_by")))
 

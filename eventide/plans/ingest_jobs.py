@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import avro
+from eventide.functions.joins import bounded_broadcast
 from eventide.operators import ingest
 from eventide.operators import log as log_ops
 from eventide.sources.registry import invalid_registry_entries, registry_from_entries, registry_table
@@ -106,29 +107,20 @@ def dedup_against_seen(spark: SparkSession, data_dir: str) -> DataFrame:
                          ingest.status_of(result).alias("status"))
 
 
-MAX_OUTAGES_INLINE = 10_000
+def with_outage(rows: DataFrame, outages: DataFrame) -> DataFrame:
+    """Add in_outage: whether received_at lies in [started_at, ended_at) of an outage of the row's topic.
 
-
-def in_outage(outages: DataFrame, topic, at) -> Column:
-    """True when ``at`` lies in [started_at, ended_at) of an outage of ``topic``.
-
-    The outage list is a small dimension: after a row-count check it is turned
-    into one boolean expression evaluated inline (no join, no shuffle).
+    Outages of a topic that overlap are merged first, so a row meets one at most.
     """
-    rows = outages.select("topic", F.unix_micros("started_at").alias("started_at"),
-                          F.unix_micros("ended_at").alias("ended_at")).limit(MAX_OUTAGES_INLINE + 1).collect()
-    if len(rows) > MAX_OUTAGES_INLINE:
-        raise ValueError("outage list too large to inline; join it instead")
-    expr = F.lit(False)
-    for r in rows:
-        if r["topic"] is None or r["started_at"] is None:
-            continue
-        start = F.timestamp_micros(F.lit(r["started_at"]))
-        cond = (topic == F.lit(r["topic"])) & (at >= start)
-        if r["ended_at"] is not None:
-            cond = cond & (at < F.timestamp_micros(F.lit(r["ended_at"])))
-        expr = expr | cond
-    return F.coalesce(expr, F.lit(False))
+    end = F.coalesce("ended_at", F.lit("9999-12-31").cast("timestamp"))
+    spans = outages.select(F.col("topic"), F.col("started_at").alias("_from"), end.alias("_to")).filter("_from < _to")
+    by_topic = Window.partitionBy("topic").orderBy("_from", "_to")
+    reached = F.max("_to").over(by_topic.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("_from") > F.col("_reached"), F.lit(True)).cast("int")
+    merged = (spans.withColumn("_reached", reached).withColumn("_run", F.sum(opens).over(by_topic.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy(F.col("topic").alias("_topic"), "_run").agg(F.min("_from").alias("_from"), F.max("_to").alias("_to")).drop("_run"))
+    during = (F.col("topic") == F.col("_topic")) & (F.col("received_at") >= F.col("_from")) & (F.col("received_at") < F.col("_to"))
+    return rows.join(bounded_broadcast(merged), during, "left").withColumn("in_outage", F.col("_topic").isNotNull()).drop("_topic", "_from", "_to")
 
 
 def dedup_release_failed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,8 +133,7 @@ def dedup_release_failed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     candidates = ingest_verdicts(spark, data_dir, dedup=False).filter(F.col("result") == ingest.SUCCESS)
     outages = read_table(spark, data_dir, "publish_outages")
-    flagged = candidates.withColumn("in_outage", in_outage(outages, F.col("topic"), F.col("received_at")))
-    from pyspark.sql import Window
+    flagged = with_outage(candidates, outages)
     by_id = Window.partitionBy("event_id")
     first_ok = F.min(F.when(~F.col("in_outage"), F.col("seq"))).over(by_id)
     flagged = flagged.withColumn("_first_ok", first_ok)
@@ -172,7 +163,6 @@ def replay_dead_letters(spark: SparkSession, data_dir: str,
                     .select(F.col("event_id").alias("_acc_id")).distinct())
     replayed = ingest.IngestChain(fixed_registry, dedup=False).evaluate(letters)
     passed = replayed.filter(F.col("result") == ingest.SUCCESS)
-    from pyspark.sql import Window
     first_replay = F.min("seq").over(Window.partitionBy("event_id"))
     passed = (passed.join(accepted_ids, passed["event_id"] == accepted_ids["_acc_id"], "left")
               .withColumn("_dup", F.col("_acc_id").isNotNull() | (F.col("seq") > first_replay)))

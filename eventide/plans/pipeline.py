@@ -97,10 +97,7 @@ class Pipeline:
     def marked(self, events: DataFrame) -> DataFrame:
         """Stepped rows with group_value, window_start, clock and late."""
         group_col = windows.group_column(self.group_by)
-        needed = ["partition", "offset", "log_time", "event_id", "event_type", "occurred_at"]
-        if group_col not in needed:
-            needed.append(group_col)
-        stepped = self.apply_steps(events.select(*needed)).withColumn("group_value", F.col(group_col))
+        stepped = self.apply_steps(events).withColumn("group_value", F.col(group_col))
         narrow = materialize(stepped.select("partition", "offset", "log_time", "group_value", "occurred_at"))
         return windows.mark_late(narrow, self.minutes, group_col="group_value")
 
