@@ -7,7 +7,7 @@ each top-level member, and repeated top-level keys rejected. These helpers scan
 only the top level with Python's C JSON scanner and return plain columns; the
 verdict logic built on them stays in JVM column expressions.
 
-All three are Arrow-batched pandas UDFs. Callers mask rows that do not need a
+All are Arrow-batched pandas UDFs. Callers mask rows that do not need a
 scan with ``when(...)`` so the helper receives null and returns at once.
 """
 
@@ -46,6 +46,55 @@ def _utf8_safe(text: str) -> str:
         return _SURROGATE.sub("�", text)
 
 
+def _after_space(text: str, i: int) -> int:
+    return _WS.match(text, i).end()
+
+
+def _after_key(text: str, i: int) -> int:
+    """Where the value of the member that begins at ``i`` begins."""
+    if text[i:i + 1] != '"':
+        raise ValueError("a member needs a key")
+    i = _after_space(text, scanstring(text, i + 1, True)[1])
+    if text[i:i + 1] != ":":
+        raise ValueError("a key needs a value")
+    return _after_space(text, i + 1)
+
+
+def _nested_end(text: str, i: int) -> int:
+    """Where the JSON value at ``i`` ends, however deep it is nested."""
+    closers = []
+    while True:
+        closer = {"[": "]", "{": "}"}.get(text[i:i + 1])
+        if closer is None:
+            i = _SCAN_VALUE(text, i)[1]
+        else:
+            i = _after_space(text, i + 1)
+            if text[i:i + 1] != closer:
+                closers.append(closer)
+                i = _after_key(text, i) if closer == "}" else i
+                continue
+            i += 1
+        while closers:
+            i = _after_space(text, i)
+            if text[i:i + 1] == ",":
+                i = _after_space(text, i + 1)
+                i = _after_key(text, i) if closers[-1] == "}" else i
+                break
+            if text[i:i + 1] != closers.pop():
+                raise ValueError("a value is not closed")
+            i += 1
+        else:
+            return i
+
+
+def _scan_value(text: str, i: int):
+    """The value at ``i`` and its end; of one nested too deep to build, only that it is no string."""
+    try:
+        return _SCAN_VALUE(text, i)
+    except RecursionError:
+        return None, _nested_end(text, i)
+
+
 def top_level_members(text: str):
     """Members of ``text`` as ``(key, value, start, end)`` tuples.
 
@@ -71,7 +120,7 @@ def top_level_members(text: str):
                 if i >= n or text[i] != ":":
                     return None
                 i = _WS.match(text, i + 1).end()
-                value, end = _SCAN_VALUE(text, i)
+                value, end = _scan_value(text, i)
                 members.append((key, value, i, end))
                 i = _WS.match(text, end).end()
                 if i < n and text[i] == ",":
@@ -81,7 +130,7 @@ def top_level_members(text: str):
                     i += 1
                     break
                 return None
-    except (StopIteration, ValueError, RecursionError):
+    except (StopIteration, ValueError):
         return None
     if _WS.match(text, i).end() != n:
         return None
@@ -90,10 +139,19 @@ def top_level_members(text: str):
 
 def is_valid_json(text: str) -> bool:
     try:
-        _DECODER.decode(text)
-        return True
-    except (ValueError, RecursionError):
+        end = _scan_value(text, _after_space(text, 0))[1]
+    except (StopIteration, ValueError):
         return False
+    return _after_space(text, end) == len(text)
+
+
+def _int64(written: str) -> int | None:
+    """A JSON number as a 64-bit integer; None for one with a fraction, an exponent or too many digits."""
+    if len(written) <= 20 and _INTEGER.match(written):
+        value = int(written)
+        if _INT64_MIN <= value <= _INT64_MAX:
+            return value
+    return None
 
 
 def scan_envelope(body: str | None):
@@ -122,14 +180,8 @@ def scan_envelope(body: str | None):
         payload_text, was_string = _utf8_safe(payload[0]), True
     else:
         payload_text, was_string = body[payload[1]:payload[2]], False
-    occurred_at = None
     time = by_key.get("occurred_at")
-    if time is not None:
-        raw = body[time[1]:time[2]]
-        if len(raw) <= 20 and _INTEGER.match(raw):
-            value = int(raw)
-            if value != 0 and _INT64_MIN <= value <= _INT64_MAX:
-                occurred_at = value
+    occurred_at = (_int64(body[time[1]:time[2]]) or None) if time is not None else None
     return (True, _utf8_safe(event_id[0]), _utf8_safe(event_type[0]), payload_text, was_string, occurred_at)
 
 
@@ -162,6 +214,21 @@ def field_lengths(payload: str | None, fields) -> tuple:
     return ("object", lengths)
 
 
+def scan_purchase(payload: str | None):
+    """(amount_cents, currency) of a purchase payload, both None unless both are usable.
+
+    The payload has to be one JSON object without repeated top-level keys, whose
+    amount is a 64-bit integer and whose currency is a string.
+    """
+    members = top_level_members(payload) if payload is not None else None
+    if members is None or len({m[0] for m in members}) < len(members):
+        return (None, None)
+    by_key = {key: (value, payload[start:end]) for key, value, start, end in members}
+    cents = _int64(by_key["amount_cents"][1]) if "amount_cents" in by_key else None
+    currency = by_key.get("currency", (None,))[0]
+    return (cents, _utf8_safe(currency)) if cents is not None and isinstance(currency, str) else (None, None)
+
+
 def simple_upper(text: str) -> str:
     """Upper-case character by character, leaving characters whose upper case
     is more than one character (such as 'ß') unchanged."""
@@ -234,6 +301,17 @@ UPPERED = T.StructType([
 ])
 
 
+PURCHASE = T.StructType([
+    T.StructField("amount_cents", T.LongType()),
+    T.StructField("currency", T.StringType()),
+])
+
+
+@F.pandas_udf(PURCHASE)
+def _purchase_udf(payload: pd.Series) -> pd.DataFrame:
+    return _frame([scan_purchase(p) for p in payload], PURCHASE.names)
+
+
 @F.pandas_udf(ENVELOPE)
 def _envelope_udf(body: pd.Series) -> pd.DataFrame:
     return _frame([scan_envelope(b) for b in body], ENVELOPE.names)
@@ -260,6 +338,11 @@ def payload_field_lengths(payload: Column, fields: Column) -> Column:
     return _field_lengths_udf(payload, fields)
 
 
+def purchase(payload: Column) -> Column:
+    """struct<amount_cents, currency>, null unless both can be billed."""
+    return _purchase_udf(payload)
+
+
 def upper_currency(payload: Column) -> Column:
     """struct<ok, payload> with the top-level ``currency`` string upper-cased."""
     return _upper_currency_udf(payload)

@@ -12,12 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.timeutil import MINUTE_MS, epoch_ms, floor_ms, utc_date_of_ms, utc_month_of_ms
+from eventide.functions import json_scan
+from eventide.functions.timeutil import DAY_MS, MINUTE_MS, epoch_ms, floor_div, floor_ms, utc_date_of_ms, utc_month_of_ms
 from eventide.operators import log as log_ops
 from eventide.sources import sinks
 
 ARCHIVE_COLUMNS = ["event_id", "event_type", "occurred_at", "payload", "created_at"]
 MAX_KEY_CHARS = 255
+PURCHASE = "purchase"
 
 
 def scan_archive(archive: DataFrame, ids: Sequence[str] | None = None, types: Sequence[str] | None = None,
@@ -48,6 +50,22 @@ def archive_window_counts(archive: DataFrame, minutes: int = 1) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("event_count")))
 
 
+def daily_purchases(archive: DataFrame) -> DataFrame:
+    """Purchases and their total per (UTC day, currency), each event id counted once.
+
+    A–Z and a–z are the same in a currency. Purchases without a whole amount and a
+    currency form the day's row without either. Only payloads of purchases are moved:
+    for other types the payload decides nothing.
+    """
+    slim = archive.withColumn("payload", F.when(F.col("event_type") == PURCHASE, F.col("payload")))
+    bought = one_per_id(slim).filter(F.col("event_type") == PURCHASE).select(
+        floor_div(F.col("occurred_at"), DAY_MS).alias("day"), json_scan.purchase(F.col("payload")).alias("p"))
+    currency = F.translate("p.currency", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    return (bought.groupBy("day", currency.alias("currency"))
+            .agg(F.count(F.lit(1)).alias("purchases"),
+                 F.sum(F.col("p.amount_cents").cast("decimal(28,0)")).cast("decimal(38,0)").alias("total_cents")))
+
+
 def count_table_audit(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Keys where stored and recomputed counts differ (a missing side counts as 0)."""
     keys = ["event_type", "window_start"]

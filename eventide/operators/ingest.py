@@ -21,8 +21,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions import json_scan
+from eventide.functions import json_scan, quantiles
 from eventide.functions.joins import bounded_broadcast
+from eventide.functions.timeutil import floor_ms, floor_timestamp
+from eventide.session import materialize
 
 MAX_BODY_BYTES = 10_485_760
 
@@ -420,7 +422,6 @@ def ingest_requests(requests: DataFrame, registry: DataFrame, **chain_options) -
 
 def minute_counts(verdict_rows: DataFrame, minutes: int = 1) -> DataFrame:
     """Success events per (event_type, window_start); no late dropping."""
-    from eventide.functions.timeutil import floor_ms
     return (verdict_rows.filter(F.col("result") == SUCCESS)
             .groupBy("event_type", floor_ms(F.col("occurred_at"), minutes * 60_000).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("event_count")))
@@ -434,12 +435,54 @@ def dead_letters(verdict_frame: DataFrame) -> DataFrame:
 
 def outcome_tally(verdict_frame: DataFrame) -> DataFrame:
     """Requests and body bytes per (UTC hour, event_type, result, status)."""
-    from eventide.functions.timeutil import floor_timestamp
     return (verdict_frame
             .groupBy(floor_timestamp(F.col("received_at"), 3_600).alias("hour"), "event_type", "result", "status")
             .agg(F.count(F.lit(1)).alias("requests"), F.sum("body_bytes").cast("bigint").alias("body_bytes")))
 
 
+def id_reuse_losses(verdict_frame: DataFrame) -> DataFrame:
+    """Duplicates whose type or payload differs from the event that was accepted under their id.
+
+    Payloads are compared by digest, so that none is moved, and each duplicate is joined
+    to the accepted request by its seq, so that a much reused id can be split.
+    """
+    rows = materialize(verdict_frame.filter(F.col("result").isin(SUCCESS, DUPLICATE)).select(
+        "seq", "event_id", "first_seq", "result", "event_type", F.sha2("payload", 256).alias("digest")))
+    accepted = rows.filter(F.col("result") == SUCCESS).select(
+        F.col("seq").alias("accepted_seq"), F.col("event_type").alias("_type"), F.col("digest").alias("_digest"))
+    repeated = rows.filter(F.col("result") == DUPLICATE).withColumnRenamed("first_seq", "accepted_seq")
+    return repeated.join(accepted, "accepted_seq").select(
+        "seq", "event_id", "accepted_seq", (F.col("event_type") != F.col("_type")).alias("type_differs"),
+        (F.col("digest") != F.col("_digest")).alias("payload_differs")).filter("type_differs OR payload_differs")
+
+
+def send_latency(verdict_frame: DataFrame, client_sends: DataFrame) -> DataFrame:
+    """Time from the client's send to the receipt of accepted events, per (UTC hour, event_type).
+
+    Sends that the client's clock puts after the receipt are counted apart.
+    """
+    accepted = verdict_frame.filter(F.col("result") == SUCCESS).select("seq", "received_at", "event_type")
+    both = accepted.join(client_sends.dropDuplicates(["seq"]), "seq", "left")
+    ms = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / 1000.0
+    timed = both.select(floor_timestamp(F.col("received_at"), 3_600).alias("hour"), "event_type", ms.alias("ms"))
+    measured = F.when(F.col("ms") >= 0, F.col("ms"))
+    return timed.groupBy("hour", "event_type").agg(
+        F.count(F.lit(1)).alias("accepted"), F.count(measured).alias("measured"), F.count_if(F.col("ms") < 0).alias("clock_ahead"),
+        quantiles.exact(measured, [0.5, 0.95, 0.99]).alias("_p"), F.max(measured).alias("max_ms"),
+    ).select("hour", "event_type", "accepted", "measured", "clock_ahead", F.col("_p")[0].alias("p50_ms"),
+             F.col("_p")[1].alias("p95_ms"), F.col("_p")[2].alias("p99_ms"), "max_ms")
+
+
+def verdict_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How many requests get another result or topic in ``after`` than in ``before``, by type and both verdicts."""
+    was = before.select("seq", F.col("result").alias("result_before"), F.col("topic").alias("topic_before"))
+    now = after.select("seq", "event_type", F.col("result").alias("result_after"), F.col("topic").alias("topic_after"))
+    same = (F.col("result_before") == F.col("result_after")) & F.col("topic_before").eqNullSafe(F.col("topic_after"))
+    return (was.join(now, "seq").filter(~same)
+            .groupBy("event_type", "result_before", "topic_before", "result_after", "topic_after")
+            .agg(F.count(F.lit(1)).alias("requests")))
+
+
 def with_extra_registry(event_types: DataFrame, extra: DataFrame | None) -> DataFrame:
     """Registry entries with later entries appended (they win by entry_id)."""
     return event_types if extra is None else event_types.unionByName(extra)

@@ -128,6 +128,29 @@ def stage_latency(spans: DataFrame) -> DataFrame:
         quantiles.exact(F.col("duration_ms"), [0.95])[0].alias("p95_ms"))
 
 
+INGEST_SERVICE = "ingestion-api"
+RULE_SPANS = ["rule.parse", "rule.lookup", "rule.validate", "rule.enrich", "rule.dedup"]
+
+
+def ingest_latency_by_rule(spans: DataFrame) -> DataFrame:
+    """Runs, time and share of the time of each ingest rule.
+
+    The gate has no span: it takes from the start of the request's span to the start
+    of the first rule below it.
+    """
+    d = distinct_spans(spans.filter(F.col("service_name") == INGEST_SERVICE))
+    rules = d.filter(F.col("span_name").isin(RULE_SPANS))
+    first = rules.groupBy("trace_id", F.col("parent_span_id").alias("span_id")).agg(F.min("start_time").alias("_first"))
+    gate = d.join(first, ["trace_id", "span_id"]).select(
+        F.lit("gate").alias("rule"), F.greatest(_ms_between(F.col("_first"), F.col("start_time")), F.lit(0.0)).alias("ms"))
+    runs = gate.unionByName(rules.select(F.substring_index("span_name", ".", -1).alias("rule"), F.col("duration_ms").alias("ms")))
+    by_rule = runs.groupBy("rule").agg(
+        F.count(F.lit(1)).alias("runs"), F.sum("ms").alias("total_ms"), F.avg("ms").alias("avg_ms"),
+        quantiles.exact(F.col("ms"), [0.95])[0].alias("p95_ms"), F.max("ms").alias("max_ms"))
+    total = F.sum("total_ms").over(Window.partitionBy())  # over one row for each rule, six at most
+    return by_rule.withColumn("share", F.when(total > 0, F.col("total_ms") / total))
+
+
 def orphan_spans(spans: DataFrame) -> DataFrame:
     d = with_parent(distinct_spans(spans))
     missing = F.col("parent_span_id").isNotNull() & ~F.col("parent_found")

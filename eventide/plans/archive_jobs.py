@@ -53,6 +53,11 @@ def archive_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return arch.archive_type_mix(_raw(spark, data_dir))
 
 
+def daily_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing figures: purchases and their total amount per UTC day and currency."""
+    return arch.daily_purchases(_raw(spark, data_dir))
+
+
 def archive_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return arch.archive_after_load(_log(spark, data_dir), _raw(spark, data_dir))
 

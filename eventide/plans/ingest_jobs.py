@@ -175,6 +175,24 @@ def replay_dead_letters(spark: SparkSession, data_dir: str,
     return out.select("seq", "result", ingest.status_of(F.col("result")).alias("status"), "reason")
 
 
+def id_reuse_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events lost because their id was taken: duplicates that differ from the accepted event."""
+    return ingest.id_reuse_losses(ingest_verdicts(spark, data_dir))
+
+
+def end_to_end_ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long accepted events take from the client to the server, per hour and type."""
+    return ingest.send_latency(ingest_verdicts(spark, data_dir), read_table(spark, data_dir, "client_sends"))
+
+
+def registry_change_impact(spark: SparkSession, data_dir: str, file: str = "overrides.yaml") -> DataFrame:
+    """Whose verdict or topic would change if the registry entries loaded from ``file`` were deployed."""
+    entries = read_table(spark, data_dir, "event_types")
+    kept = entries.filter(~F.col("loaded_from").eqNullSafe(F.lit(file)))
+    before, after = (ingest.verdicts(_requests(spark, data_dir), registry_table(e)) for e in (kept, entries))
+    return ingest.verdict_changes(before, after)
+
+
 SEQ_BUCKET = 10_000
 
 

@@ -81,3 +81,8 @@ def stage_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.orphan_spans(_spans(spark, data_dir))
+
+
+def ingest_latency_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the ingest service spends its time, from gate to dedup."""
+    return traces.ingest_latency_by_rule(_spans(spark, data_dir))

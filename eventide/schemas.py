@@ -27,6 +27,10 @@ TABLES: dict[str, T.StructType] = {
         T.StructField("client_ip", T.StringType()),
         T.StructField("body", T.StringType()),
     ]),
+    "client_sends": T.StructType([
+        T.StructField("seq", T.LongType()),
+        T.StructField("sent_at", T.TimestampType()),
+    ]),
     "event_log": T.StructType([
         T.StructField("topic", T.StringType()),
         T.StructField("partition", T.IntegerType()),
