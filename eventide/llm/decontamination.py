@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.joins import bounded_broadcast
-from eventide.llm.rows import stored
 
 MASKS = ("11011011", "11101101", "10110111")  # of a window of eight words, six count
 SPAN = 8
 REACH = 16  # words before and after a window that are compared as well
+STRETCH = 32  # windows that share the words around them
 MIN_WORDS = 13  # words that a passage of a long item has at least, changed ones among them
 SAME = 0.8  # share of these words that are the item's own
 BROADCAST_SEEDS = 2_000_000  # seeds of a benchmark that every task may hold; more are joined by a shuffle
@@ -27,15 +27,25 @@ def words(text: Column) -> Column:
 
 
 def _seeds(rows: DataFrame, key: str) -> DataFrame:
-    """``key``, ``at`` and ``seed`` for each window of the ``words`` of each row and each mask; it begins at word ``at``.
+    """``key``, ``at``, ``seed``, ``near`` and ``near_at`` for each window of the ``words`` of each row and each mask.
 
-    Words past the end of a text are nulls, so that a short text has windows too.
+    The window begins at word ``at``. ``near`` holds the hashes of the words around it, from word ``near_at`` on: those
+    of a stretch of STRETCH windows and REACH words on both sides, so that a window is verified without its text. Words
+    past the end of a text are nulls, so that a short text has windows too.
     """
-    hashed = rows.select(key, F.transform("words", lambda w: F.xxhash64(w)).alias("w"))
-    shifted = [F.slice("w", i + 1, F.size("w")).alias(f"w{i}") for i in range(SPAN)]
-    windows = hashed.select(key, *shifted, F.sequence(F.lit(0), F.size("w") - 1).alias("at")).select(key, F.inline(F.arrays_zip("at", *(f"w{i}" for i in range(SPAN)))))
+    def stretch(hashes: Column, begin: Column) -> Column:
+        near_at = F.greatest(begin - REACH, F.lit(0))
+        return F.struct(begin.alias("begin"), near_at.alias("near_at"), F.slice(hashes, near_at + 1, begin - near_at + STRETCH + SPAN + REACH).alias("near"))
+
+    begins = F.sequence(F.lit(0), F.size("words") - 1, F.lit(STRETCH))
+    # the array around the hashes has them computed once for all stretches
+    cut = F.transform(F.array(F.transform("words", lambda w: F.hash(w))), lambda h: F.transform(begins, lambda b: stretch(h, b)))
+    stretches = rows.select(key, F.inline(cut[0]))
+    shifted = [F.slice("near", F.col("begin") - F.col("near_at") + 1 + i, F.lit(STRETCH)).alias(f"w{i}") for i in range(SPAN)]
+    stretches = stretches.select(key, "near", "near_at", *shifted, F.sequence("begin", F.col("begin") + F.size(shifted[0]) - 1).alias("at"))
+    windows = stretches.select(key, "near", "near_at", F.inline(F.arrays_zip("at", *(f"w{i}" for i in range(SPAN)))))
     hashes = [F.xxhash64(F.lit(k), *(f"w{i}" for i, c in enumerate(m) if c == "1")) for k, m in enumerate(MASKS)]
-    return windows.select(key, "at", F.explode(F.array(*hashes)).alias("seed"))
+    return windows.select(key, "at", "near", "near_at", F.explode(F.array(*hashes)).alias("seed"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS, same: float = SAME) -> DataFrame:
@@ -47,18 +57,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WOR
     """
     items = benchmark.select("item_id", words(F.col("text")).alias("words")).filter(F.size("words") > 0)
     worded = docs.select("doc_id", words(F.col("text")).alias("words")).filter(F.size("words") > 0)
-    seeds = _seeds(items, "item_id").withColumnRenamed("at", "item_at").distinct()
-    hits = _seeds(worded, "doc_id").join(bounded_broadcast(seeds, BROADCAST_SEEDS), "seed")
-    # of the hits on one alignment of document and item, one in every SPAN words of the item is enough to verify it
-    hits = hits.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), F.floor(F.col("item_at") / SPAN).alias("part"))
-    hits = stored(hits.agg(F.min("item_at").alias("item_at")).select("doc_id", "item_id", (F.col("item_at") + F.col("shift")).alias("at"), "item_at"), "seed-hits")
+    seeds = _seeds(items, "item_id").select("item_id", F.col("at").alias("item_at"), "seed").distinct()
+    hashed = items.select("item_id", F.transform("words", lambda w: F.hash(w)).alias("item_words"))
+    hits = _seeds(worded, "doc_id").join(bounded_broadcast(seeds, BROADCAST_SEEDS), "seed").join(bounded_broadcast(hashed), "item_id")
 
-    near = worded.join(bounded_broadcast(hits), "doc_id").join(items.select("item_id", F.col("words").alias("item_words")), "item_id")
     before = F.least(F.col("at"), F.col("item_at"), F.lit(REACH))
-    here = F.slice("words", F.col("at") - before + 1, before + SPAN + REACH)
+    here = F.slice("near", F.col("at") - F.col("near_at") - before + 1, before + SPAN + REACH)
     there = F.slice("item_words", F.col("item_at") - before + 1, before + SPAN + REACH)
     equal = F.size(F.filter(F.zip_with(here, there, lambda a, b: a == b), lambda x: x))
     needed = F.ceil(same * F.least(F.size("item_words"), F.lit(min_words)))
-    found = near.select("doc_id", "item_id", equal.alias("n_words"), (F.col("at") - before).alias("start"), needed.alias("needed"))
+    found = hits.select("doc_id", "item_id", equal.alias("n_words"), (F.col("at") - before).alias("start"), needed.alias("needed"))
     return (found.filter("n_words >= needed").groupBy("doc_id", "item_id")
             .agg(F.max("n_words").alias("n_words"), F.min("start").alias("start")))
