@@ -100,17 +100,24 @@ def raw_topic_events(event_log: DataFrame) -> DataFrame:
         "topic", "partition", "offset", "log_time", "event_id", "event_type", "occurred_at", "payload")
 
 
+def fits_archive() -> Column:
+    """Whether event_id and event_type are short enough for the archive, counted in code points."""
+    return F.coalesce(F.greatest(F.char_length("event_id"), F.char_length("event_type")), F.lit(0)) <= MAX_KEY_CHARS
+
+
 def new_rows(event_log: DataFrame, archive: DataFrame, created_at: Column | None = None,
              extra_columns: Sequence[str] = (), probe_rows: int | None = None) -> DataFrame:
     """Rows a load would add: the first record in log order of each absent id.
 
+    Records with an id or type too long for the archive are passed over.
+
     With ``probe_rows``, a load of at most that many ids (a micro-batch) looks
     its ids up in the archive with a broadcast semi-join: the archive's id
     column is scanned map-side and only the ids it already holds reach the
     anti-join, instead of shuffling every archived id per load. Larger loads
     keep the shuffle anti-join.
     """
-    events = raw_topic_events(event_log)
+    events = raw_topic_events(event_log).filter(fits_archive())
     order = list(log_ops.LOG_ORDER)
     payload_cols = ["event_type", "occurred_at", "payload", *[c for c in extra_columns if c not in order]]
     firsts = (events.groupBy("event_id")

@@ -18,7 +18,6 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators.log import LOG_ORDER
@@ -96,27 +95,3 @@ def stateful_step(events: DataFrame, key: str, fn: StatefulFn, output_schema: T.
             yield pd.DataFrame(out, columns=output_schema.names)
 
     return events.repartition(key).sortWithinPartitions(key, *order).mapInPandas(run, output_schema)
-
-
-def dedup_transformer(horizon_ms: int = HORIZON_MS, time_col: str = "occurred_at") -> StatefulFn:
-    """The backward dedup as a stateful step: emits the row when kept."""
-
-    def step(state, row):
-        kept = [] if state is None else state
-        t = int(row[time_col])
-        j = bisect_left(kept, t - horizon_ms)
-        if j < len(kept) and kept[j] <= t:
-            return kept, None
-        insort(kept, t)
-        return kept, row
-
-    return step
-
-
-def first_wins(events: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Rows with ``is_first``: the earliest row per key in ``order`` (ties impossible
-    when ``order`` ends in a unique column). Uses ``min`` of the order struct, a
-    partial aggregate, joined back on the key."""
-    firsts = events.groupBy(key).agg(F.min(F.struct(*order)).alias("_first"))
-    joined = events.join(firsts, key, "left")
-    return joined.withColumn("is_first", F.struct(*order) == F.col("_first")).drop("_first")

@@ -15,7 +15,7 @@ without an id get a salted key, so unparsed rows never pile into one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -486,7 +486,3 @@ def verdict_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def with_extra_registry(event_types: DataFrame, extra: DataFrame | None) -> DataFrame:
     """Registry entries with later entries appended (they win by entry_id)."""
     return event_types if extra is None else event_types.unionByName(extra)
-
-
-def processors_named(names: Iterable[str], fns: Iterable[Processor]) -> dict[str, Processor]:
-    return dict(zip(names, fns))

@@ -12,7 +12,6 @@ from eventide.operators import archive as arch
 from eventide.operators import ingest
 from eventide.operators import log as log_ops
 from eventide.plans import ingest_jobs
-from eventide.plans.pipeline import Pipeline, Step
 from eventide.sources import sinks
 from eventide.sources.tables import read_table
 from eventide.functions.timeutil import floor_timestamp
@@ -58,8 +57,18 @@ def daily_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return arch.daily_purchases(_raw(spark, data_dir))
 
 
-def archive_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arch.archive_after_load(_log(spark, data_dir), _raw(spark, data_dir))
+def archive_raw_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the raw topic into the archive: one new row per event id that it lacks.
+
+    New rows go to the table ``raw_events`` in ``out_dir``, records with an over-long id or type to
+    ``quarantined_records`` beside it. A second load into the same folder adds nothing. Returns the whole archive.
+    """
+    out = sinks.LoadFolder(spark, out_dir or work_dir(spark, "archive"))
+    log, archive = _log(spark, data_dir), _raw(spark, data_dir).select(*arch.ARCHIVE_COLUMNS)
+    out.add("quarantined_records", arch.raw_topic_events(log).filter(~arch.fits_archive()), ["topic", "partition", "offset"])
+    fresh = arch.new_rows(log, archive).select(*arch.ARCHIVE_COLUMNS)
+    out.add("raw_events", fresh, ["event_id"])
+    return sinks.archive_append(archive, out.table("raw_events", fresh.schema))
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +140,3 @@ def replay_archive_to_log(spark: SparkSession, data_dir: str, start: int | None
     kept = materialize(dedup_ops.dedup_within(decoded, order=order).filter("kept").drop("kept"))
     marked = windows.mark_late(kept, 1, order=order)
     return windows.counted_windows(marked)
-
-
-def pipeline_for_archive(steps: Sequence[Step | str] = ("dedup",)) -> Pipeline:
-    return Pipeline(list(steps))

@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from eventide.functions import avro
 from eventide.functions.joins import bounded_broadcast
-from eventide.operators import ingest
+from eventide.functions.timeutil import floor_div
+from eventide.operators import dedup as dedup_ops
+from eventide.operators import ingest, windows
 from eventide.operators import log as log_ops
+from eventide.session import materialize, work_dir
+from eventide.sources import sinks
 from eventide.sources.registry import invalid_registry_entries, registry_from_entries, registry_table
 from eventide.sources.tables import read_table
 
@@ -87,13 +91,21 @@ def ingest_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.outcome_tally(ingest_verdicts(spark, data_dir))
 
 
-def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.dead_letters(ingest_verdicts(spark, data_dir))
+def dead_letters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write rejected requests with their body and reason to the table ``dead_letters`` in ``out_dir``; return it."""
+    letters = ingest.dead_letters(ingest_verdicts(spark, data_dir))
+    out = sinks.LoadFolder(spark, out_dir or work_dir(spark, "dead-letters"))
+    out.add("dead_letters", letters, ["seq"])
+    return out.table("dead_letters", letters.schema)
 
 
-def publish_accepted_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_accepted_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a framed log record for each accepted event to the table ``event_log`` in ``out_dir``, by topic; return it."""
     accepted = ingest_verdicts(spark, data_dir).filter(F.col("published"))
-    return log_ops.route_events(accepted, avro.RAW_EVENT_SCHEMA_ID)
+    records = log_ops.route_events(accepted, avro.RAW_EVENT_SCHEMA_ID)
+    out = sinks.LoadFolder(spark, out_dir or work_dir(spark, "event-log"))
+    out.add("event_log", records, ["seq"], partition_by=["topic"])
+    return out.table("event_log", records.schema)
 
 
 def dedup_against_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,13 +213,13 @@ def end_to_end_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Arrival order (``seq``) stands for log order.
     """
-    from eventide.operators import dedup as dedup_ops
-    from eventide.operators import windows
-    from eventide.session import materialize
-    accepted = (ingest_verdicts(spark, data_dir)
-                .filter((F.col("result") == ingest.SUCCESS) & (F.col("topic") == log_ops.RAW_TOPIC))
+    return counts_in_arrival_order(ingest_verdicts(spark, data_dir))
+
+
+def counts_in_arrival_order(verdicts: DataFrame) -> DataFrame:
+    """The stream job's counts over the raw-topic events that ``verdicts`` accept, in order of ``seq``."""
+    accepted = (verdicts.filter((F.col("result") == ingest.SUCCESS) & (F.col("topic") == log_ops.RAW_TOPIC))
                 .select("seq", "received_at", "event_id", "event_type", "occurred_at"))
-    from eventide.functions.timeutil import floor_div
     kept = materialize(dedup_ops.dedup_within(accepted, order=("seq",)).filter("kept").drop("kept"))
     marked = windows.mark_late(kept, 1, order=("seq",), bucket=floor_div(F.col("seq"), SEQ_BUCKET))
     return windows.counted_windows(marked)

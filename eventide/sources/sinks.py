@@ -2,8 +2,8 @@
 
 The tables are Parquet folders. Writes are idempotent by construction:
 
-* the archive appends only ids it does not hold yet (``left_anti`` against the
-  table), so a replayed batch adds nothing;
+* the archive, the log and dead letters get only rows whose key they do not hold
+  yet (``left_anti`` against the table), so a repeated load adds nothing;
 * the count table is rewritten from ``old - touched keys + new``, so applying
   the same counts twice gives the same table;
 * partitioned stores write each partition folder whole and expire partitions
@@ -21,6 +21,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventide.functions.timeutil import DAY_MS, epoch_ms, floor_div
 from eventide.operators import log as log_ops
@@ -38,63 +39,47 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-class VersionedTable:
-    """A table folder whose contents are replaced by writing a new version.
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared work folder once and read it back, for several uses."""
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    Versions live under ``<root>/v-<id>``; ``current`` names the live one.
-    Only versions this object wrote are ever removed.
+
+class LoadFolder:
+    """Tables in one folder that grow load by load.
+
+    What a load adds to a table is a folder of its own and holds only rows whose
+    key the table lacks. So a load that is repeated, after a crash or not, leaves
+    each row there once, and nothing written is ever changed or removed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.current: str | None = None
-        self._written: list[str] = []
-
-    def write(self, df: DataFrame, partition_by: Iterable[str] = ()) -> str:
-        path = f"{self.root}/v-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
-        cols = list(partition_by)
-        if cols:
-            writer = writer.partitionBy(*cols)
-        writer.parquet(path)
-        previous, self.current = self.current, path
-        self._written.append(path)
-        if previous is not None and previous in self._written:
-            fs, p = _fs(self.spark, previous)
-            fs.delete(p, True)
-            self._written.remove(previous)
-        return path
+        self.load = str(uuid.uuid4())
 
-    def read(self, schema=None) -> DataFrame:
-        if self.current is None:
-            raise RuntimeError(f"table {self.root} has no version yet")
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.current)
+    def table(self, name: str, schema: StructType) -> DataFrame:
+        """All rows of a table; none if it was never loaded."""
+        path = f"{self.root}/{name}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+
+    def add(self, name: str, rows: DataFrame, keys: Iterable[str] = (), partition_by: Iterable[str] = ()) -> DataFrame:
+        """Add the rows whose ``keys`` are new (without keys: all) and return what was added."""
+        keys, schema = list(keys), rows.schema
+        if keys and path_exists(self.spark, f"{self.root}/{name}"):
+            rows = rows.join(self.table(name, schema).select(*keys), keys, "left_anti")
+        path = f"{self.root}/{name}/load={self.load}"
+        rows.write.partitionBy(*partition_by).parquet(path)
+        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 # --------------------------------------------------------------------------
 # Archive: insert if absent
 # --------------------------------------------------------------------------
 
-def new_archive_rows(events: DataFrame, archive: DataFrame, order: Iterable[str] = log_ops.LOG_ORDER,
-                     created_at: Column | None = None) -> DataFrame:
-    """One row per event id absent from ``archive``, from its first record in ``order``.
-
-    ``min(struct(order..., fields...))`` per id is a partial aggregate; the
-    anti-join against the archive's ids is a shuffle join on the id only.
-    """
-    order = list(order)
-    firsts = (events.groupBy("event_id")
-              .agg(F.min(F.struct(*order, "event_type", "occurred_at", "payload")).alias("_f"))
-              .select("event_id", "_f.event_type", "_f.occurred_at", "_f.payload"))
-    known = archive.select("event_id").distinct()
-    fresh = firsts.join(known, "event_id", "left_anti")
-    return fresh.withColumn("created_at", created_at if created_at is not None else F.current_timestamp())
-
-
 def archive_append(archive: DataFrame, new_rows: DataFrame, evolve: bool = False) -> DataFrame:
     """The archive after appending ``new_rows`` (matched by column name).
 

@@ -30,7 +30,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventide.functions.joins import DEFAULT_BROADCAST_ROWS, probe
 from eventide.operators import log as log_ops
@@ -218,10 +217,3 @@ def run_counts_stream(spark: SparkSession, source: str, out_root: str, checkpoin
     job = CountsStream(spark, out_root, count_table)
     run_until_done(job.start(source, checkpoint, max_files_per_trigger))
     return job
-
-
-COUNT_SCHEMA = T.StructType([
-    T.StructField("event_type", T.StringType()),
-    T.StructField("window_start", T.LongType()),
-    T.StructField("event_count", T.LongType()),
-])
