@@ -153,14 +153,15 @@ class PartitionedStore:
         return dropped
 
     def replace_partition(self, value: str, rows: DataFrame) -> None:
-        """Rewrite one partition with ``rows`` (already filtered), via a staged folder."""
+        """Rewrite one partition with ``rows`` (already filtered). The old rows go once the new ones are in place."""
         staged = f"{self.root}/_staging-{uuid.uuid4().hex[:8]}"
         rows.drop(self.partition_col).write.mode("errorifexists").parquet(staged)
-        target = self._partition_path(value)
-        fs, t = _fs(self.spark, target)
-        fs.delete(t, True)
-        jvm = self.spark.sparkContext._jvm
-        fs.rename(jvm.org.apache.hadoop.fs.Path(staged), t)
+        fs, target = _fs(self.spark, self._partition_path(value))
+        _, aside = _fs(self.spark, f"{staged}-old")
+        _, fresh = _fs(self.spark, staged)
+        if not (fs.rename(target, aside) and fs.rename(fresh, target)):
+            raise OSError(f"could not replace partition {value} of {self.root}; its old rows are in {target} or {aside}")
+        fs.delete(aside, True)
 
     def read(self, schema=None) -> DataFrame:
         reader = self.spark.read.option("basePath", self.root)
