@@ -24,8 +24,8 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 CONTEXT = 80  # characters on each side of a value whose words may give it away
-MIN_TEXTS = 3  # different texts in which a term has to stand beside a value
 MIN_SHARE = 0.75  # of a value's information that a term may not disclose
+BROADCAST_TERMS = 1_000_000  # revealing terms that every task may hold; more are joined by a shuffle
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
@@ -89,8 +89,10 @@ def revealing_terms(texts: DataFrame) -> DataFrame:
     """The terms in ``texts`` (text, without nulls) that disclose at least MIN_SHARE of a value they stand near.
 
     Of N documents, n(v) hold the value, n(t) the term and n(v, t) both, close together. Then the term tells
-    log(N n(v, t) / (n(v) n(t))) of the log(N / n(v)) that the value is worth. Pairs that stand together in fewer than
-    MIN_TEXTS different texts are too rare to judge. Returns each term once, with the largest share it discloses.
+    log(N n(v, t) / (n(v) n(t))) of the log(N / n(v)) that the value is worth. Values that stand in one text are judged
+    like all others. As few texts may meet by chance, n(t) counts one text more than there is, which holds the term
+    without the value, with as many copies as those that hold both. Returns each term once, with the largest share it
+    discloses.
     """
     total = texts.count()
     spans = texts.select("text", personal_data(F.col("text")).alias("spans")).filter(F.size("spans") > 0)
@@ -99,19 +101,21 @@ def revealing_terms(texts: DataFrame) -> DataFrame:
     near = spans.select("text", F.monotonically_increasing_id().alias("row"), F.explode("spans").alias("span")).select(
         "row", F.xxhash64("text").alias("same"), F.col("span.value").alias("value"), terms(context).alias("terms"))
     near = stored(near, "contexts")
-    of_value = near.groupBy("value").agg(F.count_distinct("row").alias("n_value"), F.count_distinct("same").alias("texts")).filter(F.col("texts") >= MIN_TEXTS)
-    both = near.join(of_value.drop("texts"), "value").select("value", "n_value", "row", "same", F.explode("terms").alias("term"))
-    both = both.groupBy("value", "n_value", "term").agg(F.count_distinct("row").alias("n_both"), F.count_distinct("same").alias("texts"))
-    both = stored(both.filter(F.col("texts") >= MIN_TEXTS), "terms-near-values")
-    of_term = _holding(texts, both.select("term").distinct()).groupBy("term").agg(F.count("*").alias("n_term"))
-    told = F.log(F.lit(total) * F.col("n_both") / (F.col("n_value") * F.col("n_term"))) / F.log(F.lit(total) / F.col("n_value"))
-    return both.join(of_term, "term").withColumn("share", told).filter(F.col("share") >= MIN_SHARE).groupBy("term").agg(F.max("share").alias("share"))
+    of_value = near.groupBy("value").agg(F.count_distinct("row").alias("n_value"))
+    both = near.select("value", "row", "same", F.explode("terms").alias("term")).groupBy("value", "term").agg(
+        F.count_distinct("row").alias("n_both"), F.count_distinct("same").alias("texts"))
+    of_term = texts.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    n_term = F.col("n_term") + F.col("n_both") / F.col("texts")
+    worth = F.nullif(F.log(F.lit(total) / F.col("n_value")), F.lit(0.0))  # a value that all texts hold is worth nothing
+    told = F.log(F.lit(total) * F.col("n_both") / (F.col("n_value") * n_term)) / worth
+    return (both.join(of_value, "value").join(of_term, "term").withColumn("share", told).filter(F.col("share") >= MIN_SHARE)
+            .groupBy("term").agg(F.max("share").alias("share")))
 
 
 def _holding(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """A row for each text and each ``wanted`` term in it. Few terms are looked up where the texts lie."""
     held = texts.select(*(c for c in texts.columns if c != "text"), F.explode(terms(F.col("text"))).alias("term"))
-    return held.join(bounded_broadcast(wanted), "term", "left_semi")
+    return held.join(bounded_broadcast(wanted, BROADCAST_TERMS), "term", "left_semi")
 
 
 def _masked(text: Column, spans: Column) -> Column:

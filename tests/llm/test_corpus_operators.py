@@ -215,6 +215,15 @@ def test_terms_that_reveal_an_address_are_removed(spark):
     assert "Zanzibo" not in found.sanitised and "[email]" in found.sanitised
 
 
+def test_a_name_beside_an_address_of_one_text_is_removed(spark):
+    # the name and the address are made up for the test
+    texts = [f"{prose(1, 20)} Zanzibo writes from z@b.org {prose(2, 20)}", *(f"{prose(k, 60)} writes from" for k in range(100, 300))]
+    found = disclosure.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [s.value for s in r.spans if s.kind == "term"] for r in found if r.spans} == {0: ["Zanzibo"]}
+    alone = disclosure.sanitise(spark.createDataFrame([(1, texts[0])], "doc_id long, text string")).first()
+    assert [s.kind for s in alone.spans] == ["email"]
+
+
 def test_edited_counts_equal_fresh_counts():
     rng = random.Random(4)
     bits = ["a", "B", " ", "  ", "\n", "'s", "é", "1", ",", " word", "\u0085", "日"]
