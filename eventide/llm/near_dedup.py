@@ -27,6 +27,7 @@ BANDS, BAND_ROWS = 24, 4  # a pair with similarity 0.8 shares no band in one of
 SLOTS = BANDS * BAND_ROWS
 BLOCK = 1024  # signatures of a bucket in a block
 BLOCK_ELEMENTS = 400_000  # shingles of a cluster in a block, about
+BLOCK_SETS = 2048  # sets of a cluster in a block, about; two blocks are compared in a matrix of all their sets
 
 
 def signatures(elements: np.ndarray, bounds: np.ndarray, slots: int = SLOTS) -> np.ndarray:
@@ -139,6 +140,11 @@ def similar_sets(elements: list[np.ndarray], percent: int) -> np.ndarray:
     return out
 
 
+def cluster_blocks() -> Column:
+    """How many blocks a cluster is cut into, from its rows: enough for its shingles and, if these are few, its sets."""
+    return F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS), F.ceil(F.count("*") / BLOCK_SETS))
+
+
 def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataFrame:
     """Find the groups of documents (doc_id, text) that are linked by similar shingle sets.
 
@@ -198,7 +204,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataF
 
     clusters = near.union(near.select("component", "component").distinct()).toDF("node", "key")
     clusters = groups.join(clusters, "node").select("node", "key", "lowest", "n_shingles")
-    sizes = clusters.groupBy("key").agg(F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS).alias("blocks"))
+    sizes = clusters.groupBy("key").agg(cluster_blocks().alias("blocks"))
     clusters = stored(clusters.join(sizes, "key").withColumn("block", block(F.col("blocks"))), "clusters")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
