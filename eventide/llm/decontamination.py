@@ -2,11 +2,15 @@
 
 A seed hashes the words of a window at the positions its mask keeps. Windows of documents are joined with windows of
 benchmark items on these hashes, so a match may differ at the other positions. Each hit is then verified on the words
-around it. All of it is built-in expressions.
+around it. Items no longer than a window have masks of their own length. All of it is built-in expressions.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +22,26 @@ REACH = 16  # words before and after a window that are compared as well
 STRETCH = 32  # windows that share the words around them
 MIN_WORDS = 13  # words that a passage of a long item has at least, changed ones among them
 SAME = 0.8  # share of these words that are the item's own
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"  # written without spaces
 BROADCAST_SEEDS = 2_000_000  # seeds of a benchmark that every task may hold; more are joined by a shuffle
 
 
 def words(text: Column) -> Column:
-    """The lower-case words of a text: runs of letters and digits. A null text has none."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """The lower-case words of a text: runs of letters and digits. A null text has none.
+
+    In scripts without spaces between words, each letter is one.
+    """
+    low = F.lower(F.coalesce(text, F.lit("")))
+    spaced = F.when(F.regexp_like(low, F.lit(r"[^\x{0}-\x{DFF}]")), F.regexp_replace(low, UNSPACED, " $0 ")).otherwise(low)
+    return F.filter(F.split(spaced, r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def _short_masks(n_words: int, needed: int) -> list[str]:
+    """The masks that keep ``needed`` of ``n_words`` words, so that any others may differ."""
+    return ["".join("01"[i in kept] for i in range(n_words)) for kept in combinations(range(n_words), needed)]
 
 
-def _seeds(rows: DataFrame, key: str) -> DataFrame:
+def _seeds(rows: DataFrame, key: str, masks: Sequence[str]) -> DataFrame:
     """``key``, ``at``, ``seed``, ``near`` and ``near_at`` for each window of the ``words`` of each row and each mask.
 
     The window begins at word ``at``. ``near`` holds the hashes of the words around it, from word ``near_at`` on: those
@@ -44,7 +59,7 @@ def _seeds(rows: DataFrame, key: str) -> DataFrame:
     shifted = [F.slice("near", F.col("begin") - F.col("near_at") + 1 + i, F.lit(STRETCH)).alias(f"w{i}") for i in range(SPAN)]
     stretches = stretches.select(key, "near", "near_at", *shifted, F.sequence("begin", F.col("begin") + F.size(shifted[0]) - 1).alias("at"))
     windows = stretches.select(key, "near", "near_at", F.inline(F.arrays_zip("at", *(f"w{i}" for i in range(SPAN)))))
-    hashes = [F.xxhash64(F.lit(k), *(f"w{i}" for i, c in enumerate(m) if c == "1")) for k, m in enumerate(MASKS)]
+    hashes = [F.xxhash64(F.lit(int(f"1{m}", 2)), *(f"w{i}" for i, c in enumerate(m) if c == "1")) for m in masks]
     return windows.select(key, "at", "near", "near_at", F.explode(F.array(*hashes)).alias("seed"))
 
 
@@ -57,9 +72,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WOR
     """
     items = benchmark.select("item_id", words(F.col("text")).alias("words")).filter(F.size("words") > 0)
     worded = docs.select("doc_id", words(F.col("text")).alias("words")).filter(F.size("words") > 0)
-    seeds = _seeds(items, "item_id").select("item_id", F.col("at").alias("item_at"), "seed").distinct()
+    lengths = [r.n for r in items.select(F.size("words").alias("n")).filter(F.col("n") <= SPAN).distinct().collect()]
+    short = {n: _short_masks(n, math.ceil(same * min(n, min_words))) for n in lengths}
+    seeds = _seeds(items.filter(F.size("words") > SPAN), "item_id", MASKS)
+    for n, masks in short.items():
+        seeds = seeds.union(_seeds(items.filter(F.size("words") == n), "item_id", masks).filter("at = 0"))
+    seeds = seeds.select("item_id", F.col("at").alias("item_at"), "seed").distinct()
     hashed = items.select("item_id", F.transform("words", lambda w: F.hash(w)).alias("item_words"))
-    hits = _seeds(worded, "doc_id").join(bounded_broadcast(seeds, BROADCAST_SEEDS), "seed").join(bounded_broadcast(hashed), "item_id")
+    hits = _seeds(worded, "doc_id", [*MASKS, *(m for masks in short.values() for m in masks)]).join(bounded_broadcast(seeds, BROADCAST_SEEDS), "seed").join(bounded_broadcast(hashed), "item_id")
 
     before = F.least(F.col("at"), F.col("item_at"), F.lit(REACH))
     here = F.slice("near", F.col("at") - F.col("near_at") - before + 1, before + SPAN + REACH)
