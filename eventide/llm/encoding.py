@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import os
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +35,13 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def segment_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def segment_starts(data: np.ndarray, offsets: np.ndarray, whole: Sequence[bytes] = ()) -> np.ndarray:
     """Where the bytes of the texts can be cut without changing their ids.
 
     The tokenizer's pieces are runs of letters, of digits or of other marks with at most one space before them,
     or runs of white space. So one always ends between a visible character and white space, and between a letter
     and a mark. Characters that may be Unicode white space are not taken as visible: only ASCII ones and the
-    two-byte ones from U+00C0 on are.
+    two-byte ones from U+00C0 on are. Strings in ``whole``, those of special tokens, are never cut.
     """
     ends = len(data) - 8
     now, before = data[1:ends], data[: ends - 1] if ends else data[:0]
@@ -49,17 +50,23 @@ def segment_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     cut = visible & _SPACE[now] | _LETTER[before] & _MARK[now]
     is_start = np.zeros(len(data) + 1, bool)
     is_start[1:ends][cut] = True
+    raw = data.tobytes() if whole else b""
+    for text in whole:
+        at = raw.find(text)
+        while at >= 0:
+            is_start[at + 1 : at + len(text)] = False
+            at = raw.find(text, at + 1)
     is_start[offsets[:-1]] = True
     is_start[ends:] = False
     return np.flatnonzero(is_start)
 
 
 class Encoder:
-    """Encodes texts with one tokenizer file; strings of special tokens in a text are ordinary text."""
+    """Encodes texts with one tokenizer file; the string of a special token in a text becomes that token's id."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.clear()
 
     def clear(self) -> None:
@@ -79,7 +86,7 @@ class Encoder:
         """Where each segment of the texts begins, where its ids are in the pool, and how many it has."""
         if self.used > POOL_IDS:
             self.clear()
-        starts = segment_starts(data, offsets)
+        starts = segment_starts(data, offsets, self.special)
         lengths = np.diff(np.append(starts, offsets[-1]))
         keys = hash_segments(data, starts, lengths)
         slots = (keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)

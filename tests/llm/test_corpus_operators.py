@@ -5,6 +5,7 @@ The rows hold nulls, empty and long texts, copies, repeated rows and extra colum
 
 from __future__ import annotations
 
+import functools
 import random
 import re
 import zlib
@@ -13,6 +14,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from eventide.llm import decontamination, disclosure, edited_counts, exact_dedup, near_dedup, packing, sharding, token_store, toxicity, url_rules
 from eventide.llm.encoding import default_vocabulary, encoder
@@ -51,14 +53,26 @@ def empty(spark):
     return spark.createDataFrame([], "doc_id long, text string")
 
 
+@functools.cache
+def fresh_tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(default_vocabulary())
+
+
 def ids(text: str | None) -> list[int]:
-    return [*encoder(default_vocabulary()).tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+    return [*fresh_tokenizer().encode(text or "", add_special_tokens=False).ids, 0]
 
 
 def crc(values: list[int]) -> int:
     return zlib.crc32(np.array(values, "<u4").tobytes())
 
 
+def test_special_tokens_in_texts_are_single_ids():
+    texts = ["<|endoftext|>", "a  <|endoftext|>  b", "x<|endoftext|><|endoftext|>y", "<|endo", "ftext|>", "<|endoftext"]
+    found, offsets = encoder(default_vocabulary()).encode(pa.array(texts))
+    assert [found[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)] == [ids(t)[:-1] for t in texts]
+    assert found[: offsets[1]].tolist() == [50256]
+
+
 def test_token_store_round_trip(spark, docs, empty):
     path = work_dir(spark, "store")
     token_store.write_store(docs, path, default_vocabulary())
@@ -226,7 +240,7 @@ def test_a_name_beside_an_address_of_one_text_is_removed(spark):
 
 def test_edited_counts_equal_fresh_counts():
     rng = random.Random(4)
-    bits = ["a", "B", " ", "  ", "\n", "'s", "é", "1", ",", " word", "\u0085", "日"]
+    bits = ["a", "B", " ", "  ", "\n", "'s", "é", "1", ",", " word", "\u0085", "日", "<|endoftext|>", "<|endo", "ftext|>"]
     for _ in range(150):
         text = "".join(rng.choice(bits) for _ in range(rng.choice([0, 30, 400])))
         chars, tokens, _ = encoder(default_vocabulary()).count(pa.array([text]), 32)
