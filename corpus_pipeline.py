@@ -24,10 +24,10 @@ def _text_key() -> Column:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that a model trained on the labelled ones scores below one half."""
+    """Keep the documents that a model trained on the labelled ones scores below one half; all, if no label covers any."""
     text_session(spark)
     model = toxicity.train(docs, spark.read.parquet(table_path(data_dir, "labels")))
-    return docs.filter(toxicity.toxicity(model) < 0.5)
+    return docs.filter(toxicity.toxicity(model) < 0.5) if model.fitted else docs
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

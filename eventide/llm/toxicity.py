@@ -41,6 +41,7 @@ class Model:
     places: np.ndarray
     weights: np.ndarray
     bias: float
+    fitted: bool = True  # false if there was no labelled text to learn from
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic. A null text or one without words gets the bias's."""
@@ -109,7 +110,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     fitted = (rows.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "toxic", F.crc32("places"))
               .mapInArrow(fit, "places binary, weights binary, bias double").first())
     if fitted is None:
-        return Model(np.zeros(0, np.int64), np.zeros(0, np.float32), 0.0)
+        return Model(np.zeros(0, np.int64), np.zeros(0, np.float32), 0.0, fitted=False)
     return Model(np.frombuffer(fitted.places, np.int64), np.frombuffer(fitted.weights, np.float32), fitted.bias)
 
 

@@ -22,3 +22,9 @@ def test_rows_with_null_and_repeated_ids_are_kept_once(spark, tmp_path):
     docs = corpus_pipeline.drop_leaks(spark, docs, str(tmp_path))
     once.remove((None, leak))
     assert sorted(map(str, (tuple(r) for r in docs.collect() if r.text))) == sorted(map(str, once))
+
+
+def test_without_labels_no_document_is_dropped_as_toxic(spark, tmp_path):
+    spark.createDataFrame([(1, None)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 2
