@@ -66,7 +66,7 @@ def _seeds(rows: DataFrame, key: str, masks: Sequence[str]) -> DataFrame:
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS, same: float = SAME) -> DataFrame:
     """The documents (doc_id, text) that hold a passage of a benchmark item (item_id, text).
 
-    A passage counts if, around a seed, at least ``same`` of ``min_words`` words stand in the document as in the item;
+    A passage counts if, around a seed, at least ``same`` of ``min_words`` words in a row stand in the document as in the item;
     for a shorter item, of its own words. Returns doc_id, item_id, n_words, the most words found in place, and start,
     the first word of such a passage, with one row for each document and item. Texts without words never match.
     """
@@ -84,8 +84,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WOR
     before = F.least(F.col("at"), F.col("item_at"), F.lit(REACH))
     here = F.slice("near", F.col("at") - F.col("near_at") - before + 1, before + SPAN + REACH)
     there = F.slice("item_words", F.col("item_at") - before + 1, before + SPAN + REACH)
-    equal = F.size(F.filter(F.zip_with(here, there, lambda a, b: a == b), lambda x: x))
+    alike = F.zip_with(here, there, lambda a, b: a == b)
+
+    def equal(places: Column) -> Column:
+        return F.size(F.filter(places, lambda x: x))
+
+    begins = F.sequence(F.lit(0), F.greatest(F.size("alike") - min_words, F.lit(0)))
+    densest = F.array_max(F.transform(begins, lambda i: equal(F.slice("alike", i + 1, F.lit(min_words)))))
     needed = F.ceil(same * F.least(F.size("item_words"), F.lit(min_words)))
-    found = hits.select("doc_id", "item_id", equal.alias("n_words"), (F.col("at") - before).alias("start"), needed.alias("needed"))
-    return (found.filter("n_words >= needed").groupBy("doc_id", "item_id")
+    found = hits.select("doc_id", "item_id", alike.alias("alike"), equal(alike).alias("n_words"), (F.col("at") - before).alias("start"), needed.alias("needed"))
+    return (found.filter("n_words >= needed").filter(densest >= F.col("needed")).groupBy("doc_id", "item_id")
             .agg(F.max("n_words").alias("n_words"), F.min("start").alias("start")))

@@ -13,3 +13,11 @@ def test_short_items_are_found_inside_documents(spark):
             (15, "昨日、月の裏側には何がありますかと聞かれました。"), (16, "now nine two three four five six seven eight nine ten"), (17, "who wrote the")]
     found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(10, 1), (11, 1), (13, 2), (15, 3), (16, 4)}
+
+
+def test_a_stock_phrase_and_scattered_words_are_no_passage(spark):
+    item = [f"word{k}" for k in range(40)]
+    clean = [w if k in (0, 28, *range(12, 21)) else f"other{k}" for k, w in enumerate(item)]
+    docs = spark.createDataFrame([(1, " ".join(clean)), (2, " ".join(item[10:30]))], "doc_id long, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert [r.doc_id for r in found.collect()] == [2]
