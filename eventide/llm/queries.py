@@ -7,9 +7,22 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, disclosure, exact_dedup, near_dedup, packing, sharding, token_store, toxicity, url_rules
+from eventide.llm import (
+    decontamination,
+    disclosure,
+    exact_dedup,
+    filter_audit,
+    near_dedup,
+    packing,
+    sharding,
+    simhash,
+    token_store,
+    toxicity,
+    url_rules,
+    whitening,
+)
 from eventide.llm.encoding import default_vocabulary
-from eventide.llm.rows import text_session
+from eventide.llm.rows import stored, text_session
 from eventide.session import work_dir
 from eventide.sources.tables import table_path
 
@@ -95,3 +108,21 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold passages of benchmark items, and which."""
     return decontamination.contaminated(*(_table(spark, data_dir, t) for t in ("documents", "benchmark")))
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by SimHash fingerprints that differ in at most four bits."""
+    return simhash.similar_documents(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 32 strongest components of all, each scaled to variance 1."""
+    return whitening.whiten(whitening.quantised(spark.read.parquet(table_path(data_dir, "embeddings"))))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in each of their 120 orders, and how many good and toxic documents."""
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    checked = filter_audit.text_failures(_table(spark, data_dir, "documents")).join(labels, "doc_id", "left")
+    return filter_audit.audit(stored(filter_audit.posting_lists(checked, [*"ABCDE", "good", "toxic"]), "failing-documents"), "ABCDE", ("good", "toxic"))
