@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.joins import bounded_broadcast
 from eventide.llm.rows import stored
 
 
@@ -35,13 +36,14 @@ def components(links: DataFrame) -> DataFrame:
 
     Each partition is first reduced by union-find, so that a group of many links shrinks to one for each node. Then
     every node gives its smallest neighbour to its other smaller neighbours and follows its own one step further,
-    which halves the paths, until each node has one neighbour and that one has none. No step needs a group in one task.
+    which halves the paths, until each node has one neighbour and that one has none. In a large group many nodes share their
+    smallest neighbour; the few of these that have a smaller one themselves are looked up where the nodes lie.
     """
     links = stored(links.select("a", "b").mapInArrow(_forest, "a binary, b binary"), "links")
     while True:
         least = links.groupBy("a").agg(F.min("b").alias("m"))
-        up = least.select(F.col("a").alias("m"), F.col("m").alias("top"))
-        jumped = least.join(up, "m", "left").select("a", F.coalesce("top", "m").alias("b"), F.col("top").isNotNull().alias("moved"))
+        up = least.select(F.col("a").alias("m"), F.col("m").alias("top")).join(least.select("m").distinct(), "m", "left_semi")
+        jumped = least.join(bounded_broadcast(up), "m", "left").select("a", F.coalesce("top", "m").alias("b"), F.col("top").isNotNull().alias("moved"))
         others = links.join(least, "a").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"), F.lit(True).alias("moved"))
         step = stored(jumped.union(others).groupBy("a", "b").agg(F.max("moved").alias("moved")), "links")
         links = step.select("a", "b")

@@ -4,9 +4,9 @@ Documents with the same shingle set are one node from the start. Nodes whose sig
 bucket; those of a bucket whose signatures are alike as a whole belong to one cluster, with all they lead to. Then the
 full sets of each cluster are compared, every one with every other, and the links found give the groups.
 
-Comparisons happen inside tasks, on blocks of bounded size: a large bucket or cluster is cut into blocks, and each two
-blocks that may hold a new link are a unit of work. A unit yields no more links than it has nodes, however many pairs
-are alike, so large groups of copies don't multiply.
+Comparisons happen inside tasks, on blocks of bounded size: a large bucket or cluster is cut into blocks, and after most of
+it is joined, only what lies outside meets the rest. A unit of work yields no more links than it has nodes, however many
+pairs are alike, so large groups of copies don't multiply.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.joins import bounded_broadcast
+from eventide.llm.blocks import across_blocks, within_blocks
 from eventide.llm.components import components
 from eventide.llm.rows import join_groups, stored
 from eventide.llm.words import mix, shingles, slices, text_bytes, word_hashes
@@ -100,8 +102,10 @@ def _agreeing(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def joined_with(alike: np.ndarray) -> np.ndarray:
     """For each row of a symmetric matrix the first row that it is joined with, directly or through others."""
     label = np.arange(len(alike))
+    step = max(1, 1_000_000 // max(1, len(alike)))
     while True:
-        least = np.minimum(label, np.where(alike, label, len(alike)).min(axis=1, initial=len(alike)))
+        least = [np.where(alike[at : at + step], label, len(alike)).min(axis=1) for at in range(0, len(alike), step)]
+        least = np.minimum(label, np.concatenate(least)) if least else label
         least = np.minimum(least, least[least])
         if (least == label).all():
             return label
@@ -151,7 +155,8 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataF
     Two documents are linked if their sets of ``width`` words share at least ``percent`` of a hundred of their union.
     Returns doc_id, n_shingles, component_id, the smallest doc_id that links lead to, and kept, whether it is the
     row's own. A text of fewer words than ``width`` is one shingle; one without words, or null, is linked with
-    nothing. Rows that repeat a doc_id share its component if their texts do.
+    nothing. Rows that repeat a doc_id share its component if their texts do. A row without doc_id is linked only with rows
+    of the same set as its own, so give rows a key first if they have none.
     """
     lowest = SLOTS * percent / 100 - 5 * (SLOTS * percent / 100 * (1 - percent / 100)) ** 0.5  # five standard deviations
 
@@ -173,7 +178,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataF
     first = described.join(groups.select("node", F.col("lowest").alias("doc_id")), ["node", "doc_id"], "left_semi").dropDuplicates(["node"])
 
     banded = first.select("node", F.explode("bands").alias("key"))
-    shared = banded.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = banded.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("n")).filter("n > 1").drop("n")
     members = stored(banded.join(shared, "key").join(first.select("node", "signature"), "node"), "buckets")
 
     def alike_signatures(unit: pa.Table) -> np.ndarray:
@@ -186,26 +191,16 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataF
     def links(rows: DataFrame, alike: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         return rows.repartition("unit").sortWithinPartitions("unit").mapInArrow(_links(alike), "a binary, b binary")
 
-    def block(count: Column) -> Column:
-        return F.pmod(F.xxhash64("node", "key"), count)
-
-    blocks = F.ceil(F.col("n") / BLOCK)
-    near = components(links(members.select("node", "signature", F.xxhash64("key", block(blocks)).alias("unit")), alike_signatures))
-    large = members.filter(F.col("n") > BLOCK).join(near, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    parts = large.groupBy("key", "component").agg(F.count("*").alias("size")).groupBy("key").agg(
-        F.max_by("component", F.struct("size", "component")).alias("main"), F.max("size").alias("size"), F.count("*").alias("parts"))
-    large = stored(large.join(parts.filter("parts > 1"), "key"), "large-buckets")
-    if not large.isEmpty():  # nodes outside a bucket's main cluster meet all others of the bucket
-        outer = F.ceil((F.col("n") - F.col("size")) / BLOCK)
-        left = large.filter("component != main").select("node", "signature", "key", block(outer).alias("i"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("j"))
-        right = large.select("node", "signature", "key", F.explode(F.sequence(F.lit(0), outer - 1)).alias("i"), block(blocks).alias("j"))
-        work = left.union(right).select("node", "signature", F.xxhash64("key", "i", "j").alias("unit"))
-        near = components(links(work, alike_signatures).union(near.toDF("a", "b")))
+    near = components(links(within_blocks(members), alike_signatures))
+    more = across_blocks(members, near)
+    if more is not None:
+        near = components(links(more, alike_signatures).union(near.toDF("a", "b")))
 
     clusters = near.union(near.select("component", "component").distinct()).toDF("node", "key")
     clusters = groups.join(clusters, "node").select("node", "key", "lowest", "n_shingles")
-    sizes = clusters.groupBy("key").agg(cluster_blocks().alias("blocks"))
-    clusters = stored(clusters.join(sizes, "key").withColumn("block", block(F.col("blocks"))), "clusters")
+    large = clusters.groupBy("key").agg(cluster_blocks().alias("blocks")).filter("blocks > 1")
+    clusters = clusters.drop("n_shingles").join(bounded_broadcast(large), "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    clusters = stored(clusters, "clusters")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,11 +209,15 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataF
                 raw = [elements[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.record_batch([pa.array(digests, pa.binary()), pa.array(raw, pa.binary())], ["node", "elements"])
 
-    texts = docs.select("doc_id", "text").join(clusters.select(F.col("lowest").alias("doc_id")), "doc_id", "left_semi")
-    sets = texts.mapInArrow(full_sets, "node binary, elements binary").dropDuplicates(["node"])
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    work = clusters.select("node", "key", "block", other.alias("other")).select("node", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("unit"))
-    joined = components(links(work.join(sets, "node"), alike_sets))
+    def set_links(work: DataFrame) -> DataFrame:
+        texts = docs.select("doc_id", "text").join(work.select(F.col("lowest").alias("doc_id")), "doc_id", "left_semi")
+        sets = texts.mapInArrow(full_sets, "node binary, elements binary").dropDuplicates(["node"])
+        return links(work.select("node", "unit").join(sets, "node"), alike_sets)
+
+    joined = components(set_links(within_blocks(clusters, divisions=3)))
+    more = across_blocks(clusters, joined)
+    if more is not None:
+        joined = components(set_links(more).union(joined.toDF("a", "b")))
 
     named = groups.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("lowest").alias("component_id"))

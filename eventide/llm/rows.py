@@ -14,11 +14,13 @@ HEAVY_KEYS = 10_000
 
 # Texts and shingle sets take kilobytes a row, so fewer rows than Spark's default go to Python at once.
 ROWS_AT_ONCE = 1_000
+BYTES_AT_ONCE = 4 << 20
 
 
 def text_session(spark: SparkSession) -> None:
     """Bound the memory that texts take on their way to Python and back, for the jobs that follow in a session."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_AT_ONCE)
 
 
 def ranked(rows: DataFrame, by: str, order: Sequence[str], out: str, slices: int = 256) -> DataFrame:
