@@ -23,9 +23,11 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9]){15,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+SUPPORT = 3  # different texts that must hold a term beside the same value before it is removed from all texts
 CONTEXT = 80  # characters on each side of a value whose words may give it away
 MIN_SHARE = 0.75  # of a value's information that a term may not disclose
 BROADCAST_TERMS = 1_000_000  # revealing terms that every task may hold; more are joined by a shuffle
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"  # scripts without spaces between words
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
@@ -81,8 +83,26 @@ def personal_data(text: Column) -> Column:
 
 
 def terms(text: Column) -> Column:
-    """The distinct lower-case words of a text."""
-    return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: F.length(w) > 2))
+    """The distinct lower-case words of a text, of two letters or more.
+
+    In scripts without spaces between words, each two neighbouring letters are one.
+    """
+    low = F.lower(text)
+    pairs = F.regexp_extract_all(low, F.lit(f"(?=([{UNSPACED}]{{2}}))"), F.lit(1))
+    mixed = F.concat(F.split(low, f"(?:[^\\p{{L}}]|[{UNSPACED}])+"), pairs)
+    found = F.when(F.regexp_like(low, F.lit(r"[^\x{0}-\x{DFF}]")), mixed).otherwise(F.split(low, r"[^\p{L}]+"))
+    return F.array_distinct(F.filter(found, lambda w: F.length(w) > 1))
+
+
+def _term_pattern(terms: Column) -> Column:
+    """A pattern for any of some terms, as whole words. Pairs of letters without spaces count where they overlap, too."""
+    def one(term: Column) -> Column:
+        first, second = F.substring(term, 1, 1), F.substring(term, 2, 1)
+        pair = F.concat(first, F.lit("(?="), second, F.lit(")|(?<="), first, F.lit(")"), second)
+        letter = f"[\\p{{L}}&&[^{UNSPACED}]]"
+        return F.when(F.regexp_like(term, F.lit(f"[{UNSPACED}]")), pair).otherwise(F.concat(F.lit(f"(?<!{letter})"), term, F.lit(f"(?!{letter})")))
+
+    return F.concat(F.lit("(?iu)(?:"), F.array_join(F.transform(terms, one), "|"), F.lit(")++"))
 
 
 def revealing_terms(texts: DataFrame) -> DataFrame:
@@ -91,8 +111,11 @@ def revealing_terms(texts: DataFrame) -> DataFrame:
     Of N documents, n(v) hold the value, n(t) the term and n(v, t) both, close together. Then the term tells
     log(N n(v, t) / (n(v) n(t))) of the log(N / n(v)) that the value is worth. Values that stand in one text are judged
     like all others. As few texts may meet by chance, n(t) counts one text more than there is, which holds the term
-    without the value, with as many copies as those that hold both. Returns each term once, with the largest share it
-    discloses.
+    without the value, with as many copies as those that hold both.
+
+    Returns term and same: null if SUPPORT different texts hold the term beside one value, so that it is taken to reveal
+    that value wherever it stands; else the key of a text (its xxhash64) in which it stands beside a value it reveals.
+    One text is no evidence about others.
     """
     total = texts.count()
     spans = texts.select("text", personal_data(F.col("text")).alias("spans")).filter(F.size("spans") > 0)
@@ -103,13 +126,15 @@ def revealing_terms(texts: DataFrame) -> DataFrame:
     near = stored(near, "contexts")
     of_value = near.groupBy("value").agg(F.count_distinct("row").alias("n_value"))
     both = near.select("value", "row", "same", F.explode("terms").alias("term")).groupBy("value", "term").agg(
-        F.count_distinct("row").alias("n_both"), F.count_distinct("same").alias("texts"))
+        F.count_distinct("row").alias("n_both"), F.count_distinct("same").alias("texts"), F.array_distinct(F.array(F.min("same"), F.max("same"))).alias("own"))
     of_term = texts.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     n_term = F.col("n_term") + F.col("n_both") / F.col("texts")
     worth = F.nullif(F.log(F.lit(total) / F.col("n_value")), F.lit(0.0))  # a value that all texts hold is worth nothing
     told = F.log(F.lit(total) * F.col("n_both") / (F.col("n_value") * n_term)) / worth
-    return (both.join(of_value, "value").join(of_term, "term").withColumn("share", told).filter(F.col("share") >= MIN_SHARE)
-            .groupBy("term").agg(F.max("share").alias("share")))
+    everywhere = F.array(F.lit(None).cast("long"))
+    where = F.when(F.col("texts") >= SUPPORT, everywhere).otherwise(F.col("own"))  # fewer than three texts are the least and the largest
+    return (both.join(of_value, "value").join(of_term, "term").filter(told >= MIN_SHARE)
+            .select("term", F.explode(where).alias("same")).distinct())
 
 
 def _holding(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -136,15 +161,18 @@ def sanitise(docs: DataFrame) -> DataFrame:
     """Find personal data and the terms that reveal it in ``docs`` (doc_id, text).
 
     Returns doc_id, spans, an array of (kind, start, end, value) by kind, then start, with revealing terms last as
-    kind ``term``, and sanitised, the text with personal data generalised to its kind and revealing terms removed.
+    kind ``term``, and sanitised, the text with personal data generalised to its kind and revealing terms removed. A term
+    that reveals a value of one or two texts is removed there only.
     A null text is an empty one without spans; rows that repeat a doc_id are all returned.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     revealing = stored(revealing_terms(texts.select("text")), "revealing-terms")
-    held = _holding(texts.select(F.xxhash64("text").alias("same"), "text"), revealing.select("term"))
-    held = stored(held.groupBy("same").agg(F.collect_set("term").alias("terms")), "texts-with-terms")
-    marked = texts.withColumn("same", F.xxhash64("text")).join(bounded_broadcast(held), "same", "left")
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
+    held = _holding(texts.select(F.xxhash64("text").alias("same"), "text"), revealing.filter("same is null").select("term"))
+    held = held.unionByName(revealing.filter("same is not null")).groupBy("same").agg(F.collect_set("term").alias("terms"))
+    held = stored(held, "texts-with-terms")
+    small = (held.agg(F.sum(F.size("terms"))).first()[0] or 0) <= BROADCAST_TERMS
+    marked = texts.withColumn("same", F.xxhash64("text")).join(F.broadcast(held) if small else held, "same", "left")
+    pattern = _term_pattern(F.col("terms"))
     found = F.when(F.col("terms").isNotNull(), _matches(F.col("text"), pattern, "term")).otherwise(F.array().cast(SPANS))
     marked = marked.select("doc_id", "text", F.concat(personal_data(F.col("text")), found).alias("spans"))
     return marked.select("doc_id", "spans", _masked(F.col("text"), F.col("spans")).alias("sanitised"))

@@ -28,9 +28,11 @@ def assign_shards(docs: DataFrame, weights: Sequence[float], key: str = "doc_id"
     """Add ``shard``, ``slot`` and ``grown_shard`` to every row.
 
     ``slot`` numbers the rows of a shard from 0 without gaps. ``grown_shard`` is the shard with one more shard of
-    mean weight. Null keys are one key; rows that repeat a key share its shard and have slots of their own.
+    mean weight. Null keys are one key; rows that repeat a key share its shard and have slots of their own. Columns of
+    ``docs`` with these names are replaced.
     """
     more = [*weights, sum(weights) / len(weights)]
+    docs = docs.drop(*({"shard", "slot", "grown_shard"} - {key}))
     placed = docs.withColumns({"shard": shard_of(key, weights), "grown_shard": shard_of(key, more)})
     return ranked(placed, "shard", [key], "slot").select(*docs.columns, "shard", "slot", "grown_shard")
 

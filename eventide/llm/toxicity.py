@@ -85,10 +85,11 @@ def ftrl(rows: list[tuple[np.ndarray, int]], epochs: int = 2, alpha: float = 1.0
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     """Fit a model to the texts of ``docs`` that ``labels`` (doc_id, toxic) covers.
 
-    At most ``sample_rows`` labels are used, those whose doc_id hashes lowest. Features are made where the documents
+    At most ``sample_rows`` of these labels are used, those whose doc_id hashes lowest. Features are made where the documents
     lie, and one task fits the model to them. Null labels don't count. Without any label every score is one half.
     """
     sample = labels.filter("toxic is not null").select("doc_id", (F.col("toxic") != 0).cast("int").alias("toxic"))
+    sample = sample.join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = F.broadcast(sample.orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows))
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
