@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data_dir), works on all documents that the stage before kept, and returns a DataFrame.
 All but the last return the columns of ``docs``. A null text is an empty one. Exact dedup leaves one row of each text,
-so the stages after it know rows by their texts, and a doc_id may be null or stand for several texts.
+so the stages after it know rows by their texts, and a doc_id may be null or stand for several texts. Columns of ``docs``
+named _text or _key are dropped.
 """
 
 from __future__ import annotations
@@ -60,7 +61,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Keep the documents without passages of benchmark items."""
     text_session(spark)
     found = decontamination.contaminated(docs.select(_text_key().alias("doc_id"), "text"), spark.read.parquet(table_path(data_dir, "benchmark")))
-    return docs.withColumn("_key", _text_key()).join(found.select(F.col("doc_id").alias("_key")), "_key", "left_anti").drop("_key")
+    found = bounded_broadcast(stored(found.select(F.col("doc_id").alias("_key")).distinct(), "leaks"))
+    return docs.withColumn("_key", _text_key()).join(found, "_key", "left_anti").drop("_key")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
