@@ -3,14 +3,17 @@
 A pipeline is ``source -> steps -> count(group field, N-minute windows, zero
 grace)``. Steps are named, user-registrable ``DataFrame -> DataFrame``
 transforms with a configuration map; the built-ins are ``dedup`` (the 24-hour
-backward dedup) and ``filterByType``. The same definition runs over a batch of
-log records; the streaming form lives in :mod:`eventide.streaming`.
+backward dedup) and ``filterByType``. Steps that need state for each key are
+:class:`KeyedStep`. The same definition runs over a batch of log records and, as
+:class:`eventide.streaming.pipeline_stream.PipelineStream`, over a stream.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +30,35 @@ class UnknownStepError(ValueError):
     pass
 
 
+@dataclass(frozen=True)
+class KeyedStep:
+    """A step with state for each value of the column ``key``.
+
+    ``fn(state, row, config)`` sees one row at a time, as a dict, in log order. It returns the new state and the row to
+    pass on, or None to drop it. The state is None at first and must be picklable. ``whole`` may do the same for a batch
+    in a faster way.
+    """
+
+    key: str
+    fn: Callable[[Any, dict, Mapping], tuple[Any, dict | None]]
+    whole: StepFn | None = None
+
+    def __call__(self, events: DataFrame, config: Mapping) -> DataFrame:
+        if self.whole is not None:
+            return self.whole(events, config)
+        return dedup_ops.stateful_step(events, self.key, lambda state, row: self.fn(state, row, config), events.schema)
+
+
+def _dedup_row(kept: list[int] | None, row: dict, config: Mapping) -> tuple[list[int], dict | None]:
+    """Drop a row if one that was kept occurred within the horizon before it; the state is the sorted times of kept rows."""
+    kept, time = kept or [], row["occurred_at"]
+    at = bisect_left(kept, time - int(config.get("retentionMs", dedup_ops.HORIZON_MS)))
+    if at < len(kept) and kept[at] <= time:
+        return kept, None
+    insort(kept, time)
+    return kept, row
+
+
 def _dedup_step(df: DataFrame, config: Mapping) -> DataFrame:
     horizon = int(config.get("retentionMs", dedup_ops.HORIZON_MS))
     return dedup_ops.dedup_within(df, horizon).filter("kept").drop("kept")
@@ -59,7 +91,7 @@ class StepRegistry:
 
 
 def default_steps() -> StepRegistry:
-    return StepRegistry().register("dedup", _dedup_step).register("filterByType", _filter_step)
+    return StepRegistry().register("dedup", KeyedStep("event_id", _dedup_row, _dedup_step)).register("filterByType", _filter_step)
 
 
 @dataclass

@@ -1,9 +1,7 @@
-"""The stream job's counting half: deduplicated log -> zero-grace minute counts.
+"""The counting half of a stream job: rows that passed all steps -> zero-grace window counts.
 
-It reads the deduplicated log written by :mod:`eventide.streaming.dedup_stream`
-as a stream (two queries joined by a durable log, so the 24-hour dedup horizon
-and the zero-grace window clock each get their own notion of time). Per
-micro-batch, in log order:
+:class:`eventide.streaming.pipeline_stream.PipelineStream` hands over each micro-batch.
+Per micro-batch, in log order:
 
 * the clock of each event type starts at its value after the previous batches
   (a seed row per type carries it in) and runs over the batch as in the batch
@@ -34,8 +32,7 @@ from pyspark.sql import functions as F
 from eventide.functions.joins import DEFAULT_BROADCAST_ROWS, probe
 from eventide.operators import log as log_ops
 from eventide.operators import windows
-from eventide.streaming.common import BatchTable, run_until_done
-from eventide.streaming.dedup_stream import KEPT_SCHEMA
+from eventide.streaming.common import BatchTable
 
 SEED_TIME = dt.datetime(1900, 1, 1)
 KEYS = ["event_type", "window_start"]
@@ -123,13 +120,6 @@ class CountsStream:
                                  F.lit(None).cast("bigint").alias("closed_by_offset"))
         return tail if closed is None else closed.unionByName(tail)
 
-    def start(self, source: str, checkpoint: str, max_files_per_trigger: int | None = None):
-        reader = self.spark.readStream.schema(KEPT_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return (reader.parquet(source).writeStream.foreachBatch(self.process)
-                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-
     def _stored(self, before: int | None = None) -> DataFrame | None:
         """The newest snapshot (or the base rows, version -1) and the changed rows written after it.
 
@@ -210,10 +200,3 @@ class CountsStream:
         late = self.late.read()
         return None if late is None else late.groupBy("event_type").agg(
             F.sum("late_events").cast("bigint").alias("late_events"))
-
-
-def run_counts_stream(spark: SparkSession, source: str, out_root: str, checkpoint: str,
-                      count_table: DataFrame | None = None, max_files_per_trigger: int | None = None) -> CountsStream:
-    job = CountsStream(spark, out_root, count_table)
-    run_until_done(job.start(source, checkpoint, max_files_per_trigger))
-    return job
