@@ -18,6 +18,8 @@ segment can be folded independently, in parallel.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from decimal import Decimal
+from fractions import Fraction
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -96,6 +98,31 @@ def segments(rows: DataFrame, keys: Sequence[str], time_us: str, tiebreak: str,
     return b.drop("_bucket", "_prev", "_open_at")
 
 
+def full_bucket_segments(rows: DataFrame, keys: Sequence[str], time_us: str, tiebreak: str, rate: Fraction, bucket_us: int) -> DataFrame:
+    """Add ``segment``: the time of the last row, up to this one, at which a token bucket is surely full.
+
+    The bucket gains ``rate`` millionths of a token per microsecond. If every request took one, also those that are refused, it
+    would hold least. That bound is full at each row whose gain since the key's first row, less a token for each row
+    before it, is the largest so far; then the real bucket is full too. So a key that is never idle is cut as well, wherever
+    it has kept below the rate for long enough. Rows are numbered and compared per time bucket first, then across them.
+    """
+    order = [time_us, tiebreak]
+    b, nk = _null_safe_keys(with_bucket(rows, F.col(time_us), bucket_us), keys)
+    within = Window.partitionBy(*nk, "_bucket").orderBy(*order)
+    token = F.lit(Decimal(1_000_000 * rate.denominator)).cast("decimal(18,0)")
+    gained = F.col(time_us).cast("decimal(19,0)") * F.lit(Decimal(rate.numerator)).cast("decimal(18,0)")
+    b = b.withColumn("_gain", (gained - F.row_number().over(within).cast("decimal(19,0)") * token).cast("decimal(38,0)"))
+    earlier = Window.partitionBy(*nk).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    summary = b.groupBy(*nk, "_bucket").agg(F.count("*").alias("_n"), F.max("_gain").alias("_top"))
+    summary = summary.withColumn("_taken", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("decimal(19,0)") * token)
+    summary = summary.withColumn("_least", F.max(F.col("_top") - F.col("_taken")).over(earlier) + F.col("_taken"))
+    b = b.join(summary.select(*nk, "_bucket", "_least"), [*nk, "_bucket"], "left")
+    largest = F.greatest("_least", F.max("_gain").over(within.rowsBetween(Window.unboundedPreceding, -1)))
+    b = b.withColumn("_open_at", F.when(F.coalesce(F.col("_gain") >= largest, F.lit(True)), F.col(time_us))).drop(*nk)
+    b = running_max(b, keys, order, "_open_at", "segment", include_current=True)
+    return b.drop("_bucket", "_gain", "_least", "_open_at")
+
+
 def fold_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
                   fold: Callable[[pd.DataFrame, dict], pd.DataFrame], out_schema: T.StructType) -> DataFrame:
     """Run ``fold(batch, state)`` over rows grouped by (keys, segment) in ``order``.

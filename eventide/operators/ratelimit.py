@@ -5,9 +5,9 @@ with the same seq are one request) and judge each request exactly.
 
 * ``throttle`` - token bucket with rate r per second and burst b. Tokens are
   kept in micro-token integers (1 token = 10^6), so refills of ``r * dt`` with
-  microsecond ``dt`` are exact. After a gap of at least ``b / r`` seconds the
-  bucket is full whatever came before, so each key's timeline splits into
-  independent segments that are folded in parallel.
+  microsecond ``dt`` are exact. Wherever the bucket is surely full, what came
+  before doesn't matter, so each key's timeline splits into independent
+  segments that are folded in parallel, also for a client that is never idle.
 * ``sliding_rate_limit`` - count in the trailing window ``(t - w, t]``. Rows
   are bucketed by ``w`` and each row is copied once into the next bucket, so a
   bounded range frame inside (key, bucket) sees everything it needs; no task
@@ -48,7 +48,7 @@ def throttle(lines: DataFrame, rate: int | Fraction = 2_500, burst: int = 5_000,
     rate = Fraction(rate)
     cap = burst * MICRO
     refill_gap_us = int(-(-Fraction(burst * MICRO) // rate))  # ceil(b / r) in microseconds
-    rows = sequence.segments(_prepared(lines, key, carry), [key], "_ts_us", "seq", refill_gap_us)
+    rows = sequence.full_bucket_segments(_prepared(lines, key, carry), [key], "_ts_us", "seq", rate, max(refill_gap_us, MICRO))
     out_fields = [f for f in rows.schema.fields if f.name not in ("_ts_us", "segment")]
     schema = T.StructType(out_fields + [T.StructField("allowed", T.BooleanType(), False)])
     names = [f.name for f in out_fields]

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from fractions import Fraction
 
+from pyspark.sql import functions as F
+
+from eventide.functions import sequence
 from eventide.operators import ratelimit
 from tests.helpers import frame, ts
 
@@ -41,6 +44,21 @@ def test_token_bucket_matches_the_model(spark):
         assert got == bucket_model(rows, rate, burst)
 
 
+def test_a_client_that_is_never_idle_is_cut_and_matches_the_model(spark):
+    rnd = random.Random(9)
+    rows, t = [], 1_772_400_000_000_000
+    for seq in range(3_000):
+        t += rnd.choice([100, 300, 500]) if seq % 1_000 < 300 else rnd.choice([400, 600, 900])  # bursts above the rate
+        rows.append({"seq": seq, "ts": ts(t), "client_ip": "a", "_t": t})
+    df = frame(spark, "access_log", rows)
+    got = {r.seq: r.allowed for r in ratelimit.throttle(df, 2_500, 40).collect()}
+    assert got == bucket_model(rows, 2_500, 40)
+    assert 0 < sum(not ok for ok in got.values()) < 1_000
+    timed = df.select("seq", "client_ip", F.unix_micros("ts").alias("t"))
+    cut = sequence.full_bucket_segments(timed, ["client_ip"], "t", "seq", Fraction(2_500), 1_000_000)
+    assert cut.select("segment").distinct().count() > 100
+
+
 def test_sliding_window_matches_the_model(spark):
     rows = lines(6)
     df = frame(spark, "access_log", rows)
