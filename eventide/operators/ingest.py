@@ -465,12 +465,13 @@ def send_latency(verdict_frame: DataFrame, client_sends: DataFrame) -> DataFrame
     both = accepted.join(client_sends.dropDuplicates(["seq"]), "seq", "left")
     ms = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / 1000.0
     timed = both.select(floor_timestamp(F.col("received_at"), 3_600).alias("hour"), "event_type", ms.alias("ms"))
-    measured = F.when(F.col("ms") >= 0, F.col("ms"))
-    return timed.groupBy("hour", "event_type").agg(
-        F.count(F.lit(1)).alias("accepted"), F.count(measured).alias("measured"), F.count_if(F.col("ms") < 0).alias("clock_ahead"),
-        quantiles.exact(measured, [0.5, 0.95, 0.99]).alias("_p"), F.max(measured).alias("max_ms"),
-    ).select("hour", "event_type", "accepted", "measured", "clock_ahead", F.col("_p")[0].alias("p50_ms"),
-             F.col("_p")[1].alias("p95_ms"), F.col("_p")[2].alias("p99_ms"), "max_ms")
+    timed = timed.withColumn("taken", F.when(F.col("ms") >= 0, F.col("ms")))
+    return quantiles.summarised(
+        timed, ["hour", "event_type"], "taken", [0.5, 0.95, 0.99],
+        F.count(F.lit(1)).alias("accepted"), F.count("taken").alias("measured"), F.count_if(F.col("ms") < 0).alias("clock_ahead"),
+        F.max("taken").alias("max_ms"),
+    ).select("hour", "event_type", "accepted", "measured", "clock_ahead", F.col("_q")[0].alias("p50_ms"),
+             F.col("_q")[1].alias("p95_ms"), F.col("_q")[2].alias("p99_ms"), "max_ms")
 
 
 def verdict_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -119,13 +119,13 @@ def sampled_spans(spans: DataFrame, kept_traces: DataFrame) -> DataFrame:
 
 
 def stage_latency(spans: DataFrame) -> DataFrame:
-    d = distinct_spans(spans)
-    return d.groupBy("service_name", "span_name").agg(
+    d = quantiles.summarised(
+        distinct_spans(spans), ["service_name", "span_name"], "duration_ms", [0.95],
         F.count(F.lit(1)).alias("spans"),
         F.count_if(F.col("status_code") == "ERROR").alias("errors"),
         F.avg("duration_ms").alias("avg_ms"),
-        F.max("duration_ms").alias("max_ms"),
-        quantiles.exact(F.col("duration_ms"), [0.95])[0].alias("p95_ms"))
+        F.max("duration_ms").alias("max_ms"))
+    return d.withColumn("p95_ms", F.col("_q")[0]).drop("_q")
 
 
 INGEST_SERVICE = "ingestion-api"
@@ -144,9 +144,10 @@ def ingest_latency_by_rule(spans: DataFrame) -> DataFrame:
     gate = d.join(first, ["trace_id", "span_id"]).select(
         F.lit("gate").alias("rule"), F.greatest(_ms_between(F.col("_first"), F.col("start_time")), F.lit(0.0)).alias("ms"))
     runs = gate.unionByName(rules.select(F.substring_index("span_name", ".", -1).alias("rule"), F.col("duration_ms").alias("ms")))
-    by_rule = runs.groupBy("rule").agg(
-        F.count(F.lit(1)).alias("runs"), F.sum("ms").alias("total_ms"), F.avg("ms").alias("avg_ms"),
-        quantiles.exact(F.col("ms"), [0.95])[0].alias("p95_ms"), F.max("ms").alias("max_ms"))
+    by_rule = quantiles.summarised(
+        runs, ["rule"], "ms", [0.95],
+        F.count(F.lit(1)).alias("runs"), F.sum("ms").alias("total_ms"), F.avg("ms").alias("avg_ms"), F.max("ms").alias("max_ms"))
+    by_rule = by_rule.select("rule", "runs", "total_ms", "avg_ms", F.col("_q")[0].alias("p95_ms"), "max_ms")
     total = F.sum("total_ms").over(Window.partitionBy())  # over one row for each rule, six at most
     return by_rule.withColumn("share", F.when(total > 0, F.col("total_ms") / total))
 

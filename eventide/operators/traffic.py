@@ -47,15 +47,14 @@ def outcome_counts(lines: DataFrame) -> DataFrame:
 
 
 def latency_stats(latency: Column) -> list[Column]:
-    """avg, min, p50, p90, p95, p99, max of non-null latencies (exact percentiles)."""
-    q = quantiles.exact(latency, QS)
-    return [F.avg(latency).alias("avg_ms"), F.min(latency).alias("min_ms"), q.alias("_q"),
-            F.max(latency).alias("max_ms")]
+    """avg, min and max of non-null latencies."""
+    return [F.avg(latency).alias("avg_ms"), F.min(latency).alias("min_ms"), F.max(latency).alias("max_ms")]
 
 
 def latency_summary(lines: DataFrame) -> DataFrame:
     d = distinct_lines(lines.select("seq", "ts", "service", "status", "latency_ms"))
-    g = d.groupBy("service").agg(
+    g = quantiles.summarised(
+        d, ["service"], "latency_ms", QS,
         F.count(F.lit(1)).alias("requests"),
         F.min("ts").alias("_first"), F.max("ts").alias("_last"),
         F.count_if(_is_error(F.col("status"))).alias("_errors"),
@@ -87,10 +86,10 @@ def slo_report(lines: DataFrame, target_rate: float = TARGET_RATE, min_requests:
                max_error_volume: float = 0.01, max_p95_ms: float = 300.0, max_error_latency: float = 0.005
                ) -> DataFrame:
     d = distinct_lines(lines.select("seq", "ts", "service", "status", "latency_ms"))
-    g = d.groupBy("service", floor_timestamp(F.col("ts"), 3_600).alias("hour")).agg(
+    g = quantiles.summarised(
+        d.withColumn("hour", floor_timestamp(F.col("ts"), 3_600)), ["service", "hour"], "latency_ms", [0.95],
         F.count(F.lit(1)).alias("requests"),
-        F.count_if(_is_error(F.col("status"))).alias("_errors"),
-        quantiles.exact(F.col("latency_ms"), [0.95]).alias("_q"))
+        F.count_if(_is_error(F.col("status"))).alias("_errors"))
     rate = F.col("requests") / F.lit(3_600.0)
     err = F.col("_errors") / F.col("requests")
     p95 = F.col("_q")[0]
@@ -151,7 +150,8 @@ def load_test_report(lines: DataFrame, client: str, gap_s: float, min_requests:
                         .select("seq", "ts", "client_ip", "status", "latency_ms"))
          .withColumn("_ts_us", F.unix_micros("ts")))
     runs = sequence.segments(d, ["client_ip"], "_ts_us", "seq", gap_us, strict=True)
-    g = runs.groupBy("segment").agg(
+    g = quantiles.summarised(
+        runs, ["segment"], "latency_ms", QS,
         F.min("ts").alias("run_start"), F.max("ts").alias("run_end"),
         F.count(F.lit(1)).alias("requests"),
         F.count_if(_is_error(F.col("status"))).alias("errors"),
