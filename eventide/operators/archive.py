@@ -87,10 +87,12 @@ def duplicate_audit(archive: DataFrame) -> DataFrame:
 
 
 def archive_type_mix(archive: DataFrame) -> DataFrame:
+    """Rows, payload bytes and the largest load delay per UTC day and type. A delay that no long holds is the largest long."""
+    delay = F.coalesce(F.try_subtract(epoch_ms(F.col("created_at")), F.col("occurred_at")), F.lit(2**63 - 1))
     return (archive.groupBy(utc_date_of_ms(F.col("occurred_at")).alias("day"), "event_type").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.octet_length("payload")).cast("bigint").alias("payload_bytes"),
-        F.max(epoch_ms(F.col("created_at")) - F.col("occurred_at")).cast("bigint").alias("max_load_delay_ms")))
+        F.max(delay).cast("bigint").alias("max_load_delay_ms")))
 
 
 def raw_topic_events(event_log: DataFrame) -> DataFrame:

@@ -57,8 +57,8 @@ MAX_FUTURE_MS = DAY_MS
 def future_time_rule(max_future_ms: int = MAX_FUTURE_MS) -> ingest.Rule:
     """Fail events stamped more than ``max_future_ms`` after they were received."""
     def apply(df: DataFrame) -> DataFrame:
-        ahead = F.col("occurred_at") - F.unix_millis(F.col("received_at"))
-        return ingest.decide(df, "future_time", ahead > max_future_ms, ingest.INVALID,
+        ahead = F.col("occurred_at") > F.unix_millis(F.col("received_at")) + max_future_ms
+        return ingest.decide(df, "future_time", ahead, ingest.INVALID,
                              "occurred_at is too far in the future")
     return ingest.Rule("future_time", 35, apply)
 

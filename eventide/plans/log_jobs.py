@@ -115,7 +115,7 @@ def publish_counts(spark: SparkSession, data_dir: str, schema_id: int = 2) -> Da
 def event_delay_profile(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate delay quantiles (log_time - occurred_at) per type and log hour."""
     ev = _events(spark, data_dir).withColumns({
-        "delay_ms": (epoch_ms(F.col("log_time")) - F.col("occurred_at")).cast("double"),
+        "delay_ms": epoch_ms(F.col("log_time")).cast("double") - F.col("occurred_at").cast("double"),
         "hour": floor_timestamp(F.col("log_time"), 3_600),
     })
     return (ev.groupBy("event_type", "hour").agg(

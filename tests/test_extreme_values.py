@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions import json_scan
 from eventide.functions.timeutil import floor_div, floor_ms, utc_month_of_ms
-from eventide.operators import traces, windows
+from eventide.operators import archive, traces, windows
+from eventide.plans import custom_jobs
 from eventide.plans.ingest_jobs import with_outage
 
 ENDS = [-(2**63), -(2**63) + 1, -1, 0, 59_999, 2**63 - 1]
@@ -54,3 +55,14 @@ def test_long_numbers_and_escapes():
     assert json_scan.is_valid_json("9" * 5000)
     assert json_scan.scan_envelope('{"event_id": "a", "event_type": "b", "payload": {"n": %s}}' % ("9" * 5000))[0]
     assert json_scan.upper_field(r'{"currency": "e\/ur\n"}') == (True, r'{"currency": "E\/UR\n"}')
+
+
+def test_time_differences_of_any_size(spark):
+    at = dt.datetime(2026, 3, 2)
+    rows = spark.createDataFrame([(t, at, at, f"id{t}", "a", "{}") for t in ENDS], "occurred_at long, created_at timestamp, received_at timestamp, event_id string, event_type string, payload string")
+    mix = archive.archive_type_mix(rows).collect()
+    assert sum(r.rows for r in mix) == len(ENDS)
+    assert max(r.max_load_delay_ms for r in mix) == 2**63 - 1
+    opened = rows.withColumns({"_open": F.lit(True), **{c: F.lit(None).cast("string") for c in ("result", "reason", "rule_id")}, "halted": F.lit(False)})
+    judged = custom_jobs.future_time_rule().apply(opened)
+    assert [r.occurred_at for r in judged.filter("result is not null").collect()] == [2**63 - 1]
