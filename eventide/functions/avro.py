@@ -15,9 +15,11 @@ in generated code. No Avro library is needed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -152,6 +154,40 @@ def body_decoder(fields: Sequence[tuple[str, str]]):
     return decode
 
 
+@dataclass(frozen=True)
+class WriterSchema:
+    """What the records of one schema hold: their fields in order, as (name, 'string' or 'long').
+
+    ``defaults`` gives values to fields that a reader knows and this schema lacks.
+    """
+
+    fields: Sequence[tuple[str, str]]
+    defaults: Mapping[str, str | int] = field(default_factory=dict)
+
+
+def resolved_body(schemas: Mapping[int, WriterSchema], reader: Sequence[tuple[str, str]]):
+    """An Arrow-batched decoder: (schema id, value) -> struct of the ``reader`` fields and ``ok``.
+
+    The id chooses the writer's schema, and fields are matched by name. Those that only the writer knows are passed over.
+    Those that only the reader knows get the schema's default, or null.
+    """
+    kinds = {sid: [kind for _, kind in schema.fields] for sid, schema in schemas.items()}
+    names = {sid: [name for name, _ in schema.fields] for sid, schema in schemas.items()}
+    out = T.StructType([T.StructField(name, T.StringType() if kind == "string" else T.LongType()) for name, kind in reader]
+                       + [T.StructField("ok", T.BooleanType())])
+
+    @F.arrow_udf(out)
+    def decode(ids: pa.Array, values: pa.Array) -> pa.Array:
+        rows = []
+        for sid, value in zip(ids.to_pylist(), values.to_pylist(), strict=True):
+            body = decode_avro_body(value, kinds[sid]) if sid in kinds else None
+            rows.append({"ok": False} if body is None else {**schemas[sid].defaults, **dict(zip(names[sid], body, strict=True)), "ok": True})
+        columns = [pa.array([r.get(name) for r in rows], pa.string() if kind == "string" else pa.int64()) for name, kind in reader]
+        return pa.StructArray.from_arrays([*columns, pa.array([r["ok"] for r in rows], pa.bool_())], [*(n for n, _ in reader), "ok"])
+
+    return decode
+
+
 def decode_body(df: DataFrame, value: str, fields: Sequence[tuple[str, str]], ok: str = "body_ok",
                 when: Column | None = None) -> DataFrame:
     """Add one column per Avro field of ``value``'s body, plus ``ok``.

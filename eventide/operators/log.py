@@ -10,7 +10,7 @@ Avro body of a value is read by a small Arrow-batched helper (see
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +47,33 @@ def decoded_log(event_log: DataFrame, schema_id: int = avro.RAW_EVENT_SCHEMA_ID)
     return df.withColumns({name: F.when(ok, F.col(name)) for name, _ in RAW_FIELDS}).drop("_body_ok")
 
 
+OLD_EVENT_SCHEMA_ID = 3
+READER_FIELDS = {"event_id": "string", "event_type": "string", "occurred_at": "long", "payload": "string",
+                 "window_start": "long", "event_count": "long"}
+SCHEMAS = {
+    avro.RAW_EVENT_SCHEMA_ID: avro.WriterSchema(RAW_FIELDS),
+    avro.COUNT_SCHEMA_ID: avro.WriterSchema([("event_type", "string"), ("window_start", "long"), ("event_count", "long")]),
+    # events as they were before they had a payload
+    OLD_EVENT_SCHEMA_ID: avro.WriterSchema([("event_type", "string"), ("source", "string"), ("event_id", "string"), ("occurred_at", "long")], {"payload": "{}"}),
+}
+
+
+def decode_by_schema(event_log: DataFrame, schemas: Mapping[int, avro.WriterSchema] = SCHEMAS,
+                     reader: Mapping[str, str] = READER_FIELDS) -> DataFrame:
+    """Decode records written under several schemas, each by the one that its frame names.
+
+    Adds schema_id, status (as :func:`decoded_log` has it) and the ``reader`` fields, null where the schema has neither the
+    field nor a default for it, or the status isn't 'ok'. Pass further schemas by their ids.
+    """
+    v = F.col("value")
+    df = event_log.withColumn("schema_id", avro.schema_id_of(v))
+    known = avro.magic_ok(v) & F.col("schema_id").isin(list(schemas))
+    df = df.withColumn("_body", avro.resolved_body(schemas, list(reader.items()))(F.col("schema_id"), F.when(known, v)))
+    status = (F.when(v.isNull(), F.lit("tombstone")).when(~avro.magic_ok(v), F.lit("bad_magic"))
+              .when(~known, F.lit("unknown_schema")).when(~F.col("_body.ok"), F.lit("malformed")).otherwise(F.lit("ok")))
+    return df.withColumns({"status": status, **{name: F.col(f"_body.{name}") for name in reader}}).drop("_body")
+
+
 def decode_log(event_log: DataFrame) -> DataFrame:
     return decoded_log(event_log).select(*DECODE_COLUMNS)
 

@@ -71,8 +71,13 @@ def archive_raw_events(spark: SparkSession, data_dir: str, out_dir: str | None =
     return sinks.archive_append(archive, out.table("raw_events", fresh.schema))
 
 
-def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arch.check_constraints(arch.raw_topic_events(_log(spark, data_dir)), _raw(spark, data_dir))
+def check_constraints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What would break the archive's constraints. The records go to the table ``violating_records`` in ``out_dir``, each once."""
+    events = arch.raw_topic_events(_log(spark, data_dir))
+    found = sinks.staged(arch.check_constraints(events, _raw(spark, data_dir)), "violations")
+    out = sinks.LoadFolder(spark, out_dir or work_dir(spark, "constraints"))
+    out.add("violating_records", events.join(found.select("partition", "offset"), ["partition", "offset"], "left_semi"), ["partition", "offset"])
+    return found
 
 
 def evolve_sink(spark: SparkSession, data_dir: str) -> DataFrame:

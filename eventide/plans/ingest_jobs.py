@@ -155,13 +155,15 @@ def dedup_release_failed(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("seq", "event_id", "topic", result.alias("result"), ingest.status_of(result).alias("status"))
 
 
-def replay_dead_letters(spark: SparkSession, data_dir: str,
-                        extra: Sequence[Mapping] | DataFrame | None = None) -> DataFrame:
+def replay_dead_letters(spark: SparkSession, data_dir: str, extra: Sequence[Mapping] | DataFrame | None = None,
+                        out_dir: str | None = None) -> DataFrame:
     """Re-run dead letters with the registry plus ``extra`` entries.
 
     A replayed row that now passes every check is a duplicate when its id was
     accepted at ingest or by an earlier replayed row (first wins in seq order),
-    else a success. Rows that fail again keep the new result and reason.
+    else a success. Rows that fail again keep the new result and reason. In
+    ``out_dir``, log records of the successes go to the table ``event_log``, by
+    topic, and rows that fail again to ``dead_letters``; a repeated replay adds nothing.
     """
     event_types = read_table(spark, data_dir, "event_types")
     if extra is not None and not isinstance(extra, DataFrame):
@@ -173,11 +175,14 @@ def replay_dead_letters(spark: SparkSession, data_dir: str,
     letters = ingest.dead_letters(original).select("seq", "received_at", "client_ip", "body")
     accepted_ids = (original.filter(F.col("result") == ingest.SUCCESS)
                     .select(F.col("event_id").alias("_acc_id")).distinct())
-    replayed = ingest.IngestChain(fixed_registry, dedup=False).evaluate(letters)
+    replayed = materialize(ingest.IngestChain(fixed_registry, dedup=False).evaluate(letters))
     passed = replayed.filter(F.col("result") == ingest.SUCCESS)
     first_replay = F.min("seq").over(Window.partitionBy("event_id"))
     passed = (passed.join(accepted_ids, passed["event_id"] == accepted_ids["_acc_id"], "left")
               .withColumn("_dup", F.col("_acc_id").isNotNull() | (F.col("seq") > first_replay)))
+    tables = sinks.LoadFolder(spark, out_dir or work_dir(spark, "replay"))
+    tables.add("event_log", log_ops.route_events(passed.filter(~F.col("_dup")), avro.RAW_EVENT_SCHEMA_ID), ["seq"], partition_by=["topic"])
+    tables.add("dead_letters", ingest.dead_letters(replayed), ["seq"])
     passed_out = passed.select(
         "seq",
         F.when(F.col("_dup"), F.lit(ingest.DUPLICATE)).otherwise(F.lit(ingest.SUCCESS)).alias("result"),

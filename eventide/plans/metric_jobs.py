@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import metrics, traces
+from eventide.session import work_dir
+from eventide.sources import sinks
 from eventide.sources.tables import read_table
 
 
@@ -64,8 +66,13 @@ def trace_search(spark: SparkSession, data_dir: str, service: str | None = None)
     return traces.trace_search(_spans(spark, data_dir), service)
 
 
-def tail_sample(spark: SparkSession, data_dir: str, slow_ms: float = 1_000.0, fraction: float = 0.05) -> DataFrame:
-    return traces.tail_sample(_spans(spark, data_dir), slow_ms, fraction)
+def tail_sample(spark: SparkSession, data_dir: str, slow_ms: float = 1_000.0, fraction: float = 0.05, out_dir: str | None = None) -> DataFrame:
+    """The traces that tail sampling keeps. All their spans go to the table ``sampled_spans`` in ``out_dir``, each once."""
+    spans = _spans(spark, data_dir)
+    kept = sinks.staged(traces.tail_sample(spans, slow_ms, fraction), "kept-traces")
+    out = sinks.LoadFolder(spark, out_dir or work_dir(spark, "trace-sample"))
+    out.add("sampled_spans", traces.sampled_spans(spans, kept), ["trace_id", "span_id"])
+    return kept
 
 
 def trace_sample_spans(spark: SparkSession, data_dir: str, slow_ms: float = 1_000.0,

@@ -57,3 +57,23 @@ def test_count_records_keep_the_window(spark):
     value = bytes(log_ops.count_records(counts).first()["value"])
     assert value[:5] == bytes.fromhex("0000000002")
     assert avro.decode_avro_body(value, ["string", "long", "long"]) == ["t", 60000, 3]
+
+
+def test_records_of_several_schemas_are_read_as_one(spark):
+    names = ["event_id", "event_type", "occurred_at", "payload", "window_start", "event_count"]
+    one = spark.range(1)
+    frames = {
+        "event": (avro.encode_raw_event(F.lit("a"), F.lit("t"), F.lit(5), F.lit("[]")), ("ok", "a", "t", 5, "[]", None, None)),
+        "count": (avro.encode_count(F.lit("t"), F.lit(60_000), F.lit(3)), ("ok", None, "t", None, None, 60_000, 3)),
+        "old event": (avro.frame(3, ("string", F.lit("t")), ("string", F.lit("web")), ("string", F.lit("a")), ("long", F.lit(-5))), ("ok", "a", "t", -5, "{}", None, None)),
+        "unknown": (avro.frame(9, ("long", F.lit(1))), ("unknown_schema", *[None] * 6)),
+        "other body": (avro.frame(2, ("string", F.lit("t"))), ("malformed", *[None] * 6)),
+        "tombstone": (F.lit(None).cast("binary"), ("tombstone", *[None] * 6)),
+        "short": (F.unhex(F.lit("0000")), ("bad_magic", *[None] * 6)),
+    }
+    for value, want in frames.values():
+        found = log_ops.decode_by_schema(one.select(value.alias("value"))).select("status", *names).first()
+        assert tuple(found) == want
+    further = {**log_ops.SCHEMAS, 9: avro.WriterSchema([("event_count", "long")], {"event_type": "none"})}
+    found = log_ops.decode_by_schema(one.select(frames["unknown"][0].alias("value")), further).select("status", *names).first()
+    assert tuple(found) == ("ok", None, "none", None, None, None, 1)
