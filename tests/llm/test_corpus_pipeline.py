@@ -12,11 +12,11 @@ def test_rows_with_null_and_repeated_ids_are_kept_once(spark, tmp_path):
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     rows = [(None, a), (None, a), (None, b), (1, b), (2, c), (2, c), (2, d), (None, changed(d, 59)), (None, e), (3, e), (4, e), (None, leak), (5, None), (5, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    docs = corpus_pipeline.drop_exact_copies(spark, docs, str(tmp_path)).localCheckpoint()
+    docs = corpus_pipeline.drop_exact_copies(spark, docs, str(tmp_path)).checkpoint()
     once = [(None, a), (1, b), (2, c), (2, d), (None, changed(d, 59)), (4, e), (None, leak)]
     assert sorted(map(str, (tuple(r) for r in docs.collect() if r.text))) == sorted(map(str, once))
     assert [r.doc_id for r in docs.collect() if not r.text] == [5]
-    docs = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)).localCheckpoint()
+    docs = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)).checkpoint()
     once.remove((None, changed(d, 59)))
     assert sorted(map(str, (tuple(r) for r in docs.collect() if r.text))) == sorted(map(str, once))
     docs = corpus_pipeline.drop_leaks(spark, docs, str(tmp_path))
