@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.joins import bounded_broadcast
+from eventide.session import materialize
 
 RANGES_PER_FOLD = 4096  # ranges in which a value grows by the factor e
 
@@ -43,6 +44,7 @@ def summarised(rows: DataFrame, keys: Sequence[str], value: str, qs: Sequence[fl
     placed = counted.withColumns({"before": F.coalesce(F.sum("n").over(in_order), F.lit(0)), "last": total - 1})
     ranks = F.array_distinct(F.array(*(f(F.col("last") * F.lit(q)) for q in qs for f in (F.floor, F.ceil))))
     wanted = placed.withColumn("ranks", F.filter(ranks, lambda k: (k >= F.col("before")) & (k < F.col("before") + F.col("n")))).filter("size(ranks) > 0")
+    wanted = materialize(wanted)  # a few rows for each group, used three times
 
     mixed = wanted.filter("low < high").select("_g", "r", "before", "ranks")
     inside = values.join(bounded_broadcast(mixed), ["_g", "r"]).groupBy("_g", "r", "before", "ranks", "v").agg(F.count("*").alias("n"))
@@ -58,6 +60,6 @@ def summarised(rows: DataFrame, keys: Sequence[str], value: str, qs: Sequence[fl
         between = (high - place) * F.col("at")[low] + (place - low) * F.col("at")[high]
         return F.when(low == high, F.col("at")[low]).otherwise(between)
 
-    last = counted.groupBy("_g").agg((F.sum("n") - 1).alias("last"))
+    last = wanted.groupBy("_g").agg(F.first("last").alias("last"))
     percentiles = found.join(last, "_g").select("_g", F.array(*map(percentile, qs)).alias("_q"))
     return rows.groupBy(*keys).agg(*aggregates).withColumn("_g", group).join(percentiles, "_g", "left").drop("_g")
