@@ -229,6 +229,49 @@ def scan_purchase(payload: str | None):
     return (cents, _utf8_safe(currency)) if cents is not None and isinstance(currency, str) else (None, None)
 
 
+def _members_by_key(text: str | None) -> dict | None:
+    """Top-level members by key; None unless the text is one JSON object without repeated keys."""
+    members = top_level_members(text) if text is not None else None
+    if members is None:
+        return None
+    by_key = {key: (value, start, end) for key, value, start, end in members}
+    return by_key if len(by_key) == len(members) else None
+
+
+def scan_strings(payload: str | None, keys) -> list[str | None] | None:
+    """The unescaped text of each of the top-level members ``keys``; None for one that is absent or no string."""
+    by_key = _members_by_key(payload)
+    if by_key is None:
+        return None
+    values = [by_key.get(key, (None,))[0] for key in keys]
+    return [_utf8_safe(v) if isinstance(v, str) else None for v in values]
+
+
+_JSON_TYPES = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+
+
+def scan_fields(payload: str | None) -> list[tuple[str, str, int]] | None:
+    """(field, json_type, bytes) of each top-level member, with lengths as :func:`field_lengths` has them."""
+    by_key = _members_by_key(payload)
+    if by_key is None:
+        return None
+    return [(_utf8_safe(key), _JSON_TYPES.get(payload[start], "number"),
+             len((_utf8_safe(value) if isinstance(value, str) else payload[start:end]).encode("utf-8")))
+            for key, (value, start, end) in by_key.items()]
+
+
+def scan_users(payload: str | None, inside: str | None = None) -> list[str]:
+    """Every string under a top-level ``user_id`` of a JSON object, repeated keys included.
+
+    With ``inside``, the objects are the text's top-level members of that name, unescaped once if they are strings.
+    """
+    members = (top_level_members(payload) if payload is not None else None) or []
+    if inside is not None:
+        nested = [value if isinstance(value, str) else payload[start:end] for key, value, start, end in members if key == inside]
+        return [user for text in nested for user in scan_users(text)]
+    return [_utf8_safe(value) for key, value, _, _ in members if key == "user_id" and isinstance(value, str)]
+
+
 def simple_upper(text: str) -> str:
     """Upper-case character by character, leaving characters whose upper case
     is more than one character (such as 'ß') unchanged."""
@@ -307,6 +350,13 @@ PURCHASE = T.StructType([
 ])
 
 
+FIELD = T.StructType([
+    T.StructField("field", T.StringType()),
+    T.StructField("json_type", T.StringType()),
+    T.StructField("bytes", T.LongType()),
+])
+
+
 @F.pandas_udf(PURCHASE)
 def _purchase_udf(payload: pd.Series) -> pd.DataFrame:
     return _frame([scan_purchase(p) for p in payload], PURCHASE.names)
@@ -328,6 +378,47 @@ def _upper_currency_udf(payload: pd.Series) -> pd.DataFrame:
     return _frame([upper_field(p, "currency") for p in payload], UPPERED.names)
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _strings_udf(payload: pd.Series, keys: pd.Series) -> pd.Series:
+    return pd.Series([scan_strings(p, k) for p, k in zip(payload, keys)], dtype=object)
+
+
+@F.pandas_udf(T.ArrayType(FIELD))
+def _fields_udf(payload: pd.Series) -> pd.Series:
+    found = [scan_fields(p) for p in payload]
+    return pd.Series([f and [dict(zip(("field", "json_type", "bytes"), m)) for m in f] for f in found], dtype=object)
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _users_udf(payload: pd.Series) -> pd.Series:
+    return pd.Series([scan_users(p) for p in payload], dtype=object)
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _body_users_udf(body: pd.Series) -> pd.Series:
+    return pd.Series([scan_users(b, "payload") for b in body], dtype=object)
+
+
+def string_members(payload: Column, keys: Column) -> Column:
+    """array<string> aligned with ``keys``; null unless the payload is one JSON object without repeated keys."""
+    return _strings_udf(payload, keys)
+
+
+def payload_fields(payload: Column) -> Column:
+    """array<struct<field, json_type, bytes>>; null unless the payload is one JSON object without repeated keys."""
+    return _fields_udf(payload)
+
+
+def users_of_payload(payload: Column) -> Column:
+    """array<string> of the users that a payload names."""
+    return _users_udf(payload)
+
+
+def users_of_body(body: Column) -> Column:
+    """array<string> of the users that the payload in a request body names."""
+    return _body_users_udf(body)
+
+
 def envelope(body: Column) -> Column:
     """struct<parsed, event_id, event_type, payload, payload_was_string, occurred_at>."""
     return _envelope_udf(body)

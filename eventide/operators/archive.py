@@ -9,17 +9,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import json_scan
-from eventide.functions.timeutil import DAY_MS, MINUTE_MS, epoch_ms, floor_div, floor_ms, utc_date_of_ms, utc_month_of_ms
+from eventide.functions.joins import bounded_broadcast
+from eventide.functions.timeutil import (
+    DAY_MS, MINUTE_MS, epoch_ms, floor_div, floor_ms, floor_timestamp, utc_date_of_ms, utc_month_of_ms)
 from eventide.operators import log as log_ops
-from eventide.sources import sinks
+from eventide.session import materialize
+from eventide.sources import layouts, sinks
 
 ARCHIVE_COLUMNS = ["event_id", "event_type", "occurred_at", "payload", "created_at"]
 MAX_KEY_CHARS = 255
 PURCHASE = "purchase"
+PAGE_VIEW = "page_view"
 
 
 def scan_archive(archive: DataFrame, ids: Sequence[str] | None = None, types: Sequence[str] | None = None,
@@ -37,6 +41,11 @@ def scan_archive(archive: DataFrame, ids: Sequence[str] | None = None, types: Se
     return archive.filter(cond).select(*ARCHIVE_COLUMNS)
 
 
+def clustered(rows: DataFrame) -> DataFrameWriter:
+    """A writer for archive rows that lets :func:`scan_archive` skip what cannot match."""
+    return layouts.clustered(rows, by=["event_type", "occurred_at"], ids=["event_id"])
+
+
 def one_per_id(archive: DataFrame) -> DataFrame:
     """One row per event id: smallest created_at, ties by (event_type, occurred_at, payload)."""
     first = F.min(F.struct("created_at", "event_type", "occurred_at", "payload"))
@@ -66,6 +75,52 @@ def daily_purchases(archive: DataFrame) -> DataFrame:
                  F.sum(F.col("p.amount_cents").cast("decimal(28,0)")).cast("decimal(38,0)").alias("total_cents")))
 
 
+def daily_page_views(archive: DataFrame) -> DataFrame:
+    """Views and distinct users per (UTC day, page), each event id counted once.
+
+    A page is its url without query and fragment. Views without a usable url form the day's row without a page and users.
+    """
+    slim = archive.withColumn("payload", F.when(F.col("event_type") == PAGE_VIEW, F.col("payload")))
+    texts = json_scan.string_members(F.col("payload"), F.array(F.lit("url"), F.lit("user_id")))
+    viewed = one_per_id(slim).filter(F.col("event_type") == PAGE_VIEW).select(
+        floor_div(F.col("occurred_at"), DAY_MS).alias("day"), texts.alias("t"))
+    page = F.substring_index(F.substring_index(F.col("t")[0], "?", 1), "#", 1)
+    users = F.count_distinct(F.when(page.isNotNull(), F.col("t")[1]))
+    return (viewed.groupBy("day", page.alias("page")).agg(F.count(F.lit(1)).alias("views"), users.alias("_users"))
+            .select("day", "page", "views", F.when(F.col("page").isNotNull(), F.col("_users")).alias("users")))
+
+
+def archive_backlog(event_log: DataFrame, archive: DataFrame) -> DataFrame:
+    """Per UTC minute: ids logged and archived, ids still waiting at its end, and the log time of the oldest of them.
+
+    An id waits from its first record in the raw topic to its first row in the archive. Ids archived by the time they were
+    logged never wait. The ids that wait at a minute's end are archived later or never; whatever was logged after
+    that end is younger, so the oldest is the smallest log time among all ids archived later or never.
+    Sums and minima run within days, and over one row for each day.
+    """
+    logged = log_ops.project_events(event_log).filter(fits_archive()).groupBy("event_id").agg(F.min("log_time").alias("logged_at"))
+    stored = archive.groupBy("event_id").agg(F.min("created_at").alias("archived_at"))
+    waits = logged.join(stored, "event_id", "left").filter("archived_at IS NULL OR archived_at > logged_at")
+    sides = F.array(F.struct(F.col("logged_at").alias("at"), F.lit(1).alias("logged"), F.lit(None).cast("timestamp").alias("since")),
+                    F.struct(F.col("archived_at").alias("at"), F.lit(0).alias("logged"), F.col("logged_at").alias("since")))
+    minutes = materialize(waits.select(F.inline(sides)).groupBy(floor_timestamp(F.col("at"), 60).alias("minute")).agg(
+        F.sum("logged").cast("bigint").alias("logged"), F.count_if(F.col("logged") == 0).alias("archived"), F.min("since").alias("since")))
+    never = minutes.filter("minute IS NULL").select("since").scalar()
+    minutes = minutes.filter("minute IS NOT NULL").withColumn("day", floor_timestamp(F.col("minute"), 86_400))
+
+    change = F.col("logged") - F.col("archived")
+    days = minutes.groupBy("day").agg(F.sum(change).alias("change"), F.min("since").alias("since"))
+    in_order = Window.orderBy("day")
+    carried = days.select("day", F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+                          F.min("since").over(in_order.rowsBetween(1, Window.unboundedFollowing)).alias("after"))
+    by_day = Window.partitionBy("day").orderBy("minute")
+    waiting = F.coalesce("before", F.lit(0)) + F.sum(change).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    later = F.min("since").over(by_day.rowsBetween(1, Window.unboundedFollowing))
+    return minutes.join(bounded_broadcast(carried), "day").select(
+        "minute", "logged", "archived", waiting.alias("waiting"), F.least(later, F.col("after"), never).alias("oldest")).select(
+        "minute", "logged", "archived", "waiting", F.when(F.col("waiting") > 0, F.col("oldest")).alias("oldest_since"))
+
+
 def count_table_audit(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Keys where stored and recomputed counts differ (a missing side counts as 0)."""
     keys = ["event_type", "window_start"]
@@ -107,6 +162,15 @@ def fits_archive() -> Column:
     return F.coalesce(F.greatest(F.char_length("event_id"), F.char_length("event_type")), F.lit(0)) <= MAX_KEY_CHARS
 
 
+def first_records(event_log: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """The first record in log order of each event id of the raw topic whose id and type fit the archive."""
+    order = list(log_ops.LOG_ORDER)
+    payload_cols = ["event_type", "occurred_at", "payload", *[c for c in extra_columns if c not in order]]
+    return (raw_topic_events(event_log).filter(fits_archive()).groupBy("event_id")
+            .agg(F.min(F.struct(*order, *payload_cols)).alias("_f"))
+            .select("event_id", *[F.col(f"_f.{c}").alias(c) for c in order + payload_cols]))
+
+
 def new_rows(event_log: DataFrame, archive: DataFrame, created_at: Column | None = None,
              extra_columns: Sequence[str] = (), probe_rows: int | None = None) -> DataFrame:
     """Rows a load would add: the first record in log order of each absent id.
@@ -119,12 +183,7 @@ def new_rows(event_log: DataFrame, archive: DataFrame, created_at: Column | None
     anti-join, instead of shuffling every archived id per load. Larger loads
     keep the shuffle anti-join.
     """
-    events = raw_topic_events(event_log).filter(fits_archive())
-    order = list(log_ops.LOG_ORDER)
-    payload_cols = ["event_type", "occurred_at", "payload", *[c for c in extra_columns if c not in order]]
-    firsts = (events.groupBy("event_id")
-              .agg(F.min(F.struct(*order, *payload_cols)).alias("_f"))
-              .select("event_id", *[F.col(f"_f.{c}").alias(c) for c in order + payload_cols]))
+    firsts = first_records(event_log, extra_columns)
     known = archive.select("event_id")
     if probe_rows is not None:
         ids = firsts.select("event_id")
@@ -182,14 +241,6 @@ def check_constraints(batch: DataFrame, archive: DataFrame) -> DataFrame:
                            F.explode(F.filter(checks, lambda v: v.isNotNull())).alias("violation")))
 
 
-def evolve_archive(event_log: DataFrame, archive: DataFrame, created_at: Column | None = None) -> DataFrame:
-    """Archive with the new rows' topic, partition and offset added as columns."""
-    fresh = new_rows(event_log, archive, created_at, extra_columns=("topic",)).select(
-        *ARCHIVE_COLUMNS, "topic", "partition", "offset")
-    return sinks.archive_append(archive, fresh, evolve=True).select(
-        *ARCHIVE_COLUMNS, "topic", "partition", "offset")
-
-
 def with_month(archive: DataFrame) -> DataFrame:
     return archive.withColumn("month", utc_month_of_ms(F.col("occurred_at")))
 

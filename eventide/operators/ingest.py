@@ -381,6 +381,22 @@ def lookup_event_type(requests: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def payload_profile(requests: DataFrame) -> DataFrame:
+    """Per (event_type, top-level key, JSON type): payloads that have it, their share of the type's, and the longest value.
+
+    Payloads that are not one JSON object, or repeat a key, form the type's row without a key. Every payload also
+    gives one row marked 'all', which counts the type's payloads in the same pass.
+    """
+    kind = "array<struct<field:string,json_type:string,bytes:bigint>>"
+    nothing, whole = F.expr(f"CAST(array(struct(NULL, NULL, NULL)) AS {kind})"), F.expr(f"CAST(array(struct(NULL, 'all', NULL)) AS {kind})")
+    fields = F.coalesce(json_scan.payload_fields(F.col("payload")), nothing)
+    found = (_valid_envelopes(requests).select("event_type", F.inline(F.concat(fields, whole)))
+             .groupBy("event_type", "field", "json_type").agg(F.count(F.lit(1)).alias("payloads"), F.max("bytes").alias("max_bytes")))
+    total = F.max(F.when(F.col("json_type") == "all", F.col("payloads"))).over(Window.partitionBy("event_type"))
+    return (found.withColumn("share", F.col("payloads") / total).filter("json_type IS NULL OR json_type != 'all'")
+            .select("event_type", "field", "json_type", "payloads", "share", "max_bytes"))
+
+
 def _validated(requests: DataFrame, registry: DataFrame) -> DataFrame:
     s = attach_registry(_valid_envelopes(requests), registry).filter("registered")
     has_rules = F.size(F.col("rules")) > 0

@@ -12,8 +12,8 @@ from eventide.operators import archive as arch
 from eventide.operators import ingest
 from eventide.operators import log as log_ops
 from eventide.plans import ingest_jobs
-from eventide.sources import sinks
-from eventide.sources.tables import read_table
+from eventide.sources import layouts, sinks
+from eventide.sources.tables import read_table, table_path
 from eventide.functions.timeutil import floor_timestamp
 from eventide.session import work_dir
 
@@ -39,6 +39,15 @@ def scan_archive(spark: SparkSession, data_dir: str, ids: Sequence[str] | None =
     return arch.scan_archive(_raw(spark, data_dir), ids, types, start, end)
 
 
+def cluster_archive(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Store the archive by type and time, with Bloom filters on the id, as the table ``raw_events`` in ``out_dir``; return it.
+
+    :func:`scan_archive` on ``out_dir`` then reads only the row groups that can match.
+    """
+    arch.clustered(_raw(spark, data_dir)).parquet(table_path(out_dir, "raw_events"))
+    return _raw(spark, out_dir)
+
+
 def archive_window_counts(spark: SparkSession, data_dir: str, minutes: int = 1) -> DataFrame:
     return arch.archive_window_counts(_raw(spark, data_dir), minutes)
 
@@ -52,22 +61,43 @@ def archive_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return arch.archive_type_mix(_raw(spark, data_dir))
 
 
+def daily_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and distinct users of each page per UTC day."""
+    return arch.daily_page_views(_raw(spark, data_dir))
+
+
+def archive_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many logged events the archive still lacked in each minute, and since when."""
+    return arch.archive_backlog(_log(spark, data_dir), _raw(spark, data_dir))
+
+
 def daily_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billing figures: purchases and their total amount per UTC day and currency."""
     return arch.daily_purchases(_raw(spark, data_dir))
 
 
-def archive_raw_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def archive_raw_events(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       index_dir: str | None = None) -> DataFrame:
     """Load the raw topic into the archive: one new row per event id that it lacks.
 
-    New rows go to the table ``raw_events`` in ``out_dir``, records with an over-long id or type to
-    ``quarantined_records`` beside it. A second load into the same folder adds nothing. Returns the whole archive.
+    New rows go to the table ``raw_events`` in ``out_dir``, clustered by type and time, records with an over-long id or
+    type to ``quarantined_records`` beside it. A second load into the same folder adds nothing. With ``index_dir``, an
+    index of archived ids is kept there (built on the first load), and the ids of a load are looked up in it
+    instead of the archive. Returns the whole archive.
     """
     out = sinks.LoadFolder(spark, out_dir or work_dir(spark, "archive"))
     log, archive = _log(spark, data_dir), _raw(spark, data_dir).select(*arch.ARCHIVE_COLUMNS)
     out.add("quarantined_records", arch.raw_topic_events(log).filter(~arch.fits_archive()), ["topic", "partition", "offset"])
-    fresh = arch.new_rows(log, archive).select(*arch.ARCHIVE_COLUMNS)
-    out.add("raw_events", fresh, ["event_id"])
+    if index_dir is None:
+        fresh = arch.new_rows(log, archive).select(*arch.ARCHIVE_COLUMNS)
+        out.add("raw_events", fresh, ["event_id"], write=arch.clustered)
+    else:
+        seen = layouts.seen_ids(spark, index_dir, archive)
+        firsts = sinks.staged(arch.first_records(log), "first-records")
+        fresh = firsts.join(seen.held(firsts), "event_id", "left_anti").withColumn("created_at", F.current_timestamp())
+        fresh = fresh.select(*arch.ARCHIVE_COLUMNS)
+        out.add("raw_events", fresh, ["event_id"], write=arch.clustered)
+        seen.add(firsts)
     return sinks.archive_append(archive, out.table("raw_events", fresh.schema))
 
 
@@ -80,14 +110,32 @@ def check_constraints(spark: SparkSession, data_dir: str, out_dir: str | None =
     return found
 
 
-def evolve_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arch.evolve_archive(_log(spark, data_dir), _raw(spark, data_dir))
+def evolve_sink(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Load the raw topic into a catalog table, with each record's topic, partition and offset.
+
+    ``table`` is created from the archive if it doesn't exist, gets the columns that it lacks, and only ids that it
+    lacks are added. By default it is a new one in the work folder. Returns the whole table.
+    """
+    table = table or layouts.new_table_name("archive")
+    if not spark.catalog.tableExists(table):
+        layouts.append_by_name(spark, table, _raw(spark, data_dir), path=work_dir(spark, "evolving-archive"))
+    fresh = arch.new_rows(_log(spark, data_dir), spark.table(table), extra_columns=("topic",))
+    columns = [*arch.ARCHIVE_COLUMNS, "topic", "partition", "offset"]
+    layouts.append_by_name(spark, table, fresh.select(*columns))
+    return spark.table(table).select(*columns)
+
 
+def upsert_enriched_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the stream job's counts into the count table in ``out_dir``, which starts as the landed one; return it.
 
-def upsert_enriched_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    Only days with a changed count are written, and a repeated run writes nothing.
+    """
     from eventide.plans.pipeline import stream_job_counts
-    fresh = stream_job_counts(_log(spark, data_dir))
-    return sinks.upsert_counts(read_table(spark, data_dir, "enriched_counts"), fresh)
+    table = layouts.CountTable(spark, out_dir or work_dir(spark, "count-table"))
+    if table.is_new():
+        table.upsert(read_table(spark, data_dir, "enriched_counts"))
+    table.upsert(stream_job_counts(_log(spark, data_dir)))
+    return table.read()
 
 
 def raw_events_by_month(spark: SparkSession, data_dir: str, keep_from: str = "2026-03") -> DataFrame:

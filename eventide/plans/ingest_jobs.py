@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import avro
@@ -19,7 +19,7 @@ from eventide.operators import dedup as dedup_ops
 from eventide.operators import ingest, windows
 from eventide.operators import log as log_ops
 from eventide.session import materialize, work_dir
-from eventide.sources import sinks
+from eventide.sources import layouts, sinks
 from eventide.sources.registry import invalid_registry_entries, registry_from_entries, registry_table
 from eventide.sources.tables import read_table
 
@@ -108,12 +108,15 @@ def publish_accepted_events(spark: SparkSession, data_dir: str, out_dir: str | N
     return out.table("event_log", records.schema)
 
 
-def dedup_against_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Success rows whose id the archive already holds become duplicates."""
-    seen = read_table(spark, data_dir, "raw_events").select(F.col("event_id").alias("_seen_id")).distinct()
+def dedup_against_seen(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Success rows whose id the archive already holds become duplicates.
+
+    Ids are looked up in the index of archived ids in ``index_dir``, which archive loads keep; a new one is built from the archive.
+    """
+    seen = layouts.seen_ids(spark, index_dir or work_dir(spark, "seen-ids"), read_table(spark, data_dir, "raw_events"))
     ok = ingest_verdicts(spark, data_dir).filter(F.col("result") == ingest.SUCCESS)
-    marked = ok.join(seen, ok["event_id"] == seen["_seen_id"], "left").withColumn(
-        "seen_before", F.col("_seen_id").isNotNull())
+    ok = sinks.staged(ok.select("seq", "event_id"), "accepted-ids")
+    marked = ok.join(seen.held(ok).withColumn("_seen", F.lit(True)), "event_id", "left").withColumn("seen_before", F.col("_seen").isNotNull())
     result = F.when(F.col("seen_before"), F.lit(ingest.DUPLICATE)).otherwise(F.lit(ingest.SUCCESS))
     return marked.select("seq", "event_id", "seen_before", result.alias("result"),
                          ingest.status_of(result).alias("status"))
@@ -135,8 +138,8 @@ def with_outage(rows: DataFrame, outages: DataFrame) -> DataFrame:
     return rows.join(bounded_broadcast(merged), during, "left").withColumn("in_outage", F.col("_topic").isNotNull()).drop("_topic", "_from", "_to")
 
 
-def dedup_release_failed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest with publish outages: a failed publish answers 503 and frees the id.
+def verdicts_with_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates for publishing, with the result that broker outages leave them.
 
     A candidate is a duplicate only when an *earlier successful* candidate holds
     its id. Success itself depends on not being in an outage, which is a
@@ -152,7 +155,50 @@ def dedup_release_failed(spark: SparkSession, data_dir: str) -> DataFrame:
     result = (F.when(F.col("_first_ok").isNotNull() & (F.col("seq") > F.col("_first_ok")), F.lit(ingest.DUPLICATE))
               .when(F.col("in_outage"), F.lit(ingest.FAILED))
               .otherwise(F.lit(ingest.SUCCESS)))
-    return flagged.select("seq", "event_id", "topic", result.alias("result"), ingest.status_of(result).alias("status"))
+    return flagged.withColumn("result", result)
+
+
+def dedup_release_failed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest with publish outages: a failed publish answers 503 and frees the id."""
+    return verdicts_with_outages(spark, data_dir).select("seq", "event_id", "topic", "result", ingest.status_of(F.col("result")).alias("status"))
+
+
+def outage_losses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per broker outage: requests refused, and how many of their events a later or earlier success saved.
+
+    The first refused request of each lost event goes to the table ``lost_events`` in ``out_dir``, as the log record that ingest
+    would have published. A repeated run adds nothing.
+    """
+    columns = ["seq", "received_at", "topic", "event_id", "event_type", "occurred_at", "payload"]
+    rows = verdicts_with_outages(spark, data_dir).filter(F.col("result").isin(ingest.SUCCESS, ingest.FAILED))
+    refused_only = [F.when(F.col("result") == ingest.FAILED, F.col(c)).alias(c) if c == "payload" else F.col(c) for c in columns]
+    rows = sinks.staged(rows.select("result", *refused_only), "publish-results")
+    saved = rows.filter(F.col("result") == ingest.SUCCESS).select("event_id", F.lit(True).alias("saved"))
+    refused = rows.filter(F.col("result") == ingest.FAILED).join(saved, "event_id", "left")
+
+    first = F.min(F.struct(*columns)).alias("first")
+    lost = refused.filter("saved IS NULL").groupBy("event_id").agg(first).select("first.*")
+    out = sinks.LoadFolder(spark, out_dir or work_dir(spark, "outage-losses"))
+    out.add("lost_events", log_ops.route_events(lost), ["key"])
+
+    outages = read_table(spark, data_dir, "publish_outages").select("outage_id", F.col("topic").alias("_topic"), "started_at", "ended_at")
+    during = ((F.col("topic") == F.col("_topic")) & (F.col("received_at") >= F.col("started_at"))
+              & (F.col("ended_at").isNull() | (F.col("received_at") < F.col("ended_at"))))
+    events = refused.drop("payload").join(bounded_broadcast(outages), during).groupBy("outage_id", "event_id").agg(
+        F.count(F.lit(1)).alias("refused"), F.max("saved").alias("saved"))
+    counts = events.groupBy("outage_id").agg(F.sum("refused").alias("refused"), F.count(F.lit(1)).alias("events"), F.count("saved").alias("recovered"))
+
+    def number(name: str) -> Column:
+        return F.coalesce(name, F.lit(0)).cast("bigint")
+
+    return outages.join(counts, "outage_id", "left").select(
+        "outage_id", F.col("_topic").alias("topic"), number("refused").alias("refused"), number("events").alias("events"),
+        number("recovered").alias("recovered"), (number("events") - number("recovered")).alias("lost"))
+
+
+def payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which top-level keys payloads of each event type hold, with which JSON types and how long values."""
+    return ingest.payload_profile(_requests(spark, data_dir))
 
 
 def replay_dead_letters(spark: SparkSession, data_dir: str, extra: Sequence[Mapping] | DataFrame | None = None,

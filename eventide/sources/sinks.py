@@ -17,9 +17,9 @@ overwritten while it is being read.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +39,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders whose paths match a pattern with ``*``."""
+    fs, p = _fs(spark, pattern)
+    return [str(status.getPath().toString()) for status in fs.globStatus(p) or []]
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared work folder once and read it back, for several uses."""
     path = work_dir(df.sparkSession, purpose)
@@ -66,13 +72,14 @@ class LoadFolder:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
-    def add(self, name: str, rows: DataFrame, keys: Iterable[str] = (), partition_by: Iterable[str] = ()) -> DataFrame:
-        """Add the rows whose ``keys`` are new (without keys: all) and return what was added."""
+    def add(self, name: str, rows: DataFrame, keys: Iterable[str] = (), partition_by: Iterable[str] = (),
+            write: Callable[[DataFrame], DataFrameWriter] = lambda rows: rows.write) -> DataFrame:
+        """Add the rows whose ``keys`` are new (without keys: all) and return what was added. ``write`` can lay them out."""
         keys, schema = list(keys), rows.schema
         if keys and path_exists(self.spark, f"{self.root}/{name}"):
             rows = rows.join(self.table(name, schema).select(*keys), keys, "left_anti")
         path = f"{self.root}/{name}/load={self.load}"
-        rows.write.partitionBy(*partition_by).parquet(path)
+        write(rows).partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
