@@ -54,8 +54,9 @@ def one_per_id(archive: DataFrame) -> DataFrame:
 
 
 def archive_window_counts(archive: DataFrame, minutes: int = 1) -> DataFrame:
+    """Archived events per type and window, each id once. Rows that differ only in their payload give the same count, so none is moved."""
     ws = floor_ms(F.col("occurred_at"), minutes * MINUTE_MS)
-    return (one_per_id(archive).groupBy("event_type", ws.alias("window_start"))
+    return (one_per_id(archive.withColumn("payload", F.lit(None).cast("string"))).groupBy("event_type", ws.alias("window_start"))
             .agg(F.count(F.lit(1)).alias("event_count")))
 
 
@@ -133,9 +134,10 @@ def count_table_audit(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
 
 
 def duplicate_audit(archive: DataFrame) -> DataFrame:
+    """Ids stored more than once, with how many different rows they have. Payloads are compared by digest."""
     return (archive.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(F.struct("event_type", "occurred_at", "payload")).alias("variants"),
+        F.count_distinct(F.struct("event_type", "occurred_at", F.sha2("payload", 256))).alias("variants"),
         F.min("created_at").alias("first_created"),
         F.max("created_at").alias("last_created"))
         .filter(F.col("copies") > 1))
@@ -226,12 +228,13 @@ def check_constraints(batch: DataFrame, archive: DataFrame) -> DataFrame:
     shuffle); archived ids come from an anti-join-style left join on the id.
     """
     known = archive.select(F.col("event_id").alias("_known_id")).distinct()
-    counted = batch.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("event_id")))
-    flagged = counted.join(known, counted["event_id"] == known["_known_id"], "left")
     nulls = (F.col("event_id").isNull() | F.col("event_type").isNull() | F.col("occurred_at").isNull()
              | F.col("payload").isNull())
+    slim = batch.select("partition", "offset", "event_id", "event_type", nulls.alias("_null"))  # payloads stay where they are
+    counted = slim.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("event_id")))
+    flagged = counted.join(known, counted["event_id"] == known["_known_id"], "left")
     checks = F.array(
-        F.when(nulls, F.lit("null_field")),
+        F.when(F.col("_null"), F.lit("null_field")),
         F.when(F.char_length("event_id") > MAX_KEY_CHARS, F.lit("event_id_too_long")),
         F.when(F.char_length("event_type") > MAX_KEY_CHARS, F.lit("event_type_too_long")),
         F.when(F.col("event_id").isNotNull() & ((F.col("_n") > 1) | F.col("_known_id").isNotNull()),

@@ -334,22 +334,22 @@ def verdicts(requests: DataFrame, registry: DataFrame, **chain_options) -> DataF
 def body_gate(requests: DataFrame, max_bytes: int = MAX_BODY_BYTES) -> DataFrame:
     body_bytes = F.octet_length("body").cast("bigint")
     passed = body_bytes.between(1, max_bytes)
-    return distinct_requests(requests.select("seq", "body")).select(
+    return distinct_requests(requests.select(
         "seq", body_bytes.alias("body_bytes"), passed.alias("passed"),
-        F.when(~passed, F.lit(400)).cast("int").alias("status"))
+        F.when(~passed, F.lit(400)).cast("int").alias("status")))
 
 
 def parse_envelope(requests: DataFrame) -> DataFrame:
-    s = scan_requests(requests).filter("gate_passed")
+    s = scan_requests(requests, distinct=False).filter("gate_passed")
     ok = F.col("parsed")
-    return s.select(
+    return distinct_requests(s.select(
         "seq", F.col("parsed"),
         F.when(ok, F.col("event_id")).alias("event_id"),
         F.when(ok, F.col("event_type")).alias("event_type"),
         F.when(ok, F.col("payload")).alias("payload"),
         F.when(ok, F.col("payload_was_string")).alias("payload_was_string"),
         F.when(~ok, F.lit("invalid payload structure")).alias("reason"),
-    )
+    ))
 
 
 def _envelope_reason() -> Column:
@@ -358,27 +358,28 @@ def _envelope_reason() -> Column:
 
 
 def require_envelope(requests: DataFrame) -> DataFrame:
-    s = scan_requests(requests).filter("gate_passed AND parsed")
+    s = scan_requests(requests, distinct=False).filter("gate_passed AND parsed")
     reason = _envelope_reason()
-    return s.select("seq", reason.isNull().alias("valid"), reason.alias("reason"))
+    return distinct_requests(s.select("seq", reason.isNull().alias("valid"), reason.alias("reason")))
 
 
 def default_event_time(requests: DataFrame) -> DataFrame:
-    return scan_requests(requests).filter("gate_passed AND parsed").select("seq", "occurred_at", "defaulted")
+    return distinct_requests(scan_requests(requests, distinct=False).filter("gate_passed AND parsed").select("seq", "occurred_at", "defaulted"))
 
 
 def _valid_envelopes(requests: DataFrame) -> DataFrame:
-    return scan_requests(requests).filter("gate_passed AND parsed").filter(_envelope_reason().isNull())
+    """Scanned requests with an id and a type. Copies of a seq are still there: drop them from the few columns that are kept."""
+    return scan_requests(requests, distinct=False).filter("gate_passed AND parsed").filter(_envelope_reason().isNull())
 
 
 def lookup_event_type(requests: DataFrame, registry: DataFrame) -> DataFrame:
     s = attach_registry(_valid_envelopes(requests), registry)
-    return s.select(
+    return distinct_requests(s.select(
         "seq", "event_type", "registered", "topic",
         F.when(F.col("registered"), F.size("rules")).cast("int").alias("rules"),
         "processor",
         F.when(~F.col("registered"), F.lit("unregistered event_type")).alias("reason"),
-    )
+    ))
 
 
 def payload_profile(requests: DataFrame) -> DataFrame:
@@ -390,7 +391,8 @@ def payload_profile(requests: DataFrame) -> DataFrame:
     kind = "array<struct<field:string,json_type:string,bytes:bigint>>"
     nothing, whole = F.expr(f"CAST(array(struct(NULL, NULL, NULL)) AS {kind})"), F.expr(f"CAST(array(struct(NULL, 'all', NULL)) AS {kind})")
     fields = F.coalesce(json_scan.payload_fields(F.col("payload")), nothing)
-    found = (_valid_envelopes(requests).select("event_type", F.inline(F.concat(fields, whole)))
+    profiled = distinct_requests(_valid_envelopes(requests).select("seq", "event_type", fields.alias("fields")))
+    found = (profiled.select("event_type", F.inline(F.concat("fields", whole)))
              .groupBy("event_type", "field", "json_type").agg(F.count(F.lit(1)).alias("payloads"), F.max("bytes").alias("max_bytes")))
     total = F.max(F.when(F.col("json_type") == "all", F.col("payloads"))).over(Window.partitionBy("event_type"))
     return (found.withColumn("share", F.col("payloads") / total).filter("json_type IS NULL OR json_type != 'all'")
@@ -408,8 +410,8 @@ def _validated(requests: DataFrame, registry: DataFrame) -> DataFrame:
 
 def validate_payloads(requests: DataFrame, registry: DataFrame) -> DataFrame:
     v = _validated(requests, registry)
-    return v.select("seq", "event_type", F.col("rule_reason").isNull().alias("valid"),
-                    F.col("rule_reason").alias("reason"))
+    return distinct_requests(v.select("seq", "event_type", F.col("rule_reason").isNull().alias("valid"),
+                                      F.col("rule_reason").alias("reason")))
 
 
 def enrich_purchase(requests: DataFrame, registry: DataFrame) -> DataFrame:
@@ -419,10 +421,10 @@ def enrich_purchase(requests: DataFrame, registry: DataFrame) -> DataFrame:
     v = v.withColumn("_up", up)
     ok = F.col("_up.error").isNull()
     new_payload = F.when(ok, F.col("_up.payload")).otherwise(F.col("payload"))
-    return v.select(
+    return distinct_requests(v.select(
         "seq", new_payload.alias("payload"),
         (new_payload != F.col("payload")).alias("changed"),
-        ok.alias("ok"), F.col("_up.error").alias("reason"))
+        ok.alias("ok"), F.col("_up.error").alias("reason")))
 
 
 def dedup_first(requests: DataFrame, registry: DataFrame) -> DataFrame:

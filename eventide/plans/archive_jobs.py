@@ -125,15 +125,21 @@ def evolve_sink(spark: SparkSession, data_dir: str, table: str | None = None) ->
     return spark.table(table).select(*columns)
 
 
+def count_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> layouts.CountTable:
+    """The count table in ``out_dir``; a new one starts with the landed counts."""
+    table = layouts.CountTable(spark, out_dir or work_dir(spark, "count-table"))
+    if table.is_new():
+        table.upsert(read_table(spark, data_dir, "enriched_counts"))
+    return table
+
+
 def upsert_enriched_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the stream job's counts into the count table in ``out_dir``, which starts as the landed one; return it.
+    """Merge the stream job's counts into the count table in ``out_dir`` and return the table.
 
     Only days with a changed count are written, and a repeated run writes nothing.
     """
     from eventide.plans.pipeline import stream_job_counts
-    table = layouts.CountTable(spark, out_dir or work_dir(spark, "count-table"))
-    if table.is_new():
-        table.upsert(read_table(spark, data_dir, "enriched_counts"))
+    table = count_table(spark, data_dir, out_dir)
     table.upsert(stream_job_counts(_log(spark, data_dir)))
     return table.read()
 
@@ -167,11 +173,12 @@ def delivery_gaps_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_archive_to_log(spark: SparkSession, data_dir: str, start: int | None = None,
-                          end: int | None = None) -> DataFrame:
+                          end: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Re-encode an archive range as log records and run the stream job over them.
 
     Archive load order ``(created_at, event_id)`` stands for log order. The
-    records go through the same framing and decoding as live log records.
+    records go through the same framing and decoding as live log records. The
+    counts are merged into the count table in ``out_dir``, see :func:`count_table`.
     """
     picked = arch.one_per_id(arch.scan_archive(_raw(spark, data_dir), start=start, end=end))
     replay_log = picked.select(
@@ -192,4 +199,6 @@ def replay_archive_to_log(spark: SparkSession, data_dir: str, start: int | None
     order = ("log_time", "_order_id")
     kept = materialize(dedup_ops.dedup_within(decoded, order=order).filter("kept").drop("kept"))
     marked = windows.mark_late(kept, 1, order=order)
-    return windows.counted_windows(marked)
+    counts = sinks.staged(windows.counted_windows(marked), "replayed-counts")
+    count_table(spark, data_dir, out_dir).upsert(counts)
+    return counts

@@ -32,15 +32,13 @@ def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry_table(read_table(spark, data_dir, "event_types"))
 
 
-def registry(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The effective registry. Ignored entries go to the table ``ignored_entries`` in ``out_dir``, each once, with the reason."""
+    out = sinks.LoadFolder(spark, out_dir or work_dir(spark, "registry"))
+    out.add("ignored_entries", invalid_registry_entries(read_table(spark, data_dir, "event_types")), ["entry_id"])
     return _registry(spark, data_dir)
 
 
-def registry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registry entries that were ignored, with their entry_id and reason."""
-    return invalid_registry_entries(read_table(spark, data_dir, "event_types"))
-
-
 def body_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.body_gate(_requests(spark, data_dir))
 
@@ -78,8 +76,23 @@ def ingest_verdicts(spark: SparkSession, data_dir: str, **chain_options) -> Data
     return ingest.verdicts(_requests(spark, data_dir), _registry(spark, data_dir), **chain_options)
 
 
-def ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_verdicts(spark, data_dir).select(*ingest.VERDICT_COLUMNS)
+def publish_verdicts(spark: SparkSession, data_dir: str, out: sinks.LoadFolder) -> DataFrame:
+    """Write accepted events as framed records to ``event_log``, by topic, and rejected requests to ``dead_letters``.
+
+    Returns the verdicts, with received_at, client_ip, published and the bodies of rejected requests.
+    """
+    body = F.when(F.col("result").isin(*ingest.REJECTED), F.col("body")).alias("body")
+    verdicts = sinks.staged(ingest_verdicts(spark, data_dir).select(
+        *ingest.VERDICT_COLUMNS, "received_at", "client_ip", "published", body), "verdicts")
+    out.add("event_log", log_ops.route_events(verdicts.filter("published")), ["seq"], partition_by=["topic"])
+    out.add("dead_letters", ingest.dead_letters(verdicts), ["seq"])
+    return verdicts
+
+
+def ingest_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every request's verdict. Log records and dead letters go to tables in ``out_dir``; a repeated run adds nothing."""
+    out = sinks.LoadFolder(spark, out_dir or work_dir(spark, "ingest"))
+    return publish_verdicts(spark, data_dir, out).select(*ingest.VERDICT_COLUMNS)
 
 
 def minute_counts_from_requests(spark: SparkSession, data_dir: str, minutes: int = 1) -> DataFrame:

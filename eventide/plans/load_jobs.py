@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import archive, ingest
 from eventide.operators import log as log_ops
-from eventide.plans.ingest_jobs import counts_in_arrival_order, ingest_verdicts
+from eventide.plans.ingest_jobs import counts_in_arrival_order, publish_verdicts
 from eventide.session import work_dir
 from eventide.sources import sinks
 from eventide.sources.tables import read_table
@@ -37,12 +37,7 @@ def load_landed_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     Returns event_type (null: none was read), landed, accepted, duplicates, rejected, archived and counted.
     """
     out = sinks.LoadFolder(spark, out_dir or work_dir(spark, "landed"))
-    body = F.when(F.col("result").isin(*ingest.REJECTED), F.col("body")).alias("body")
-    verdicts = sinks.staged(ingest_verdicts(spark, data_dir).select(
-        *ingest.VERDICT_COLUMNS, "received_at", "client_ip", "published", body), "verdicts")
-
-    out.add("event_log", log_ops.route_events(verdicts.filter("published")), ["seq"], partition_by=["topic"])
-    out.add("dead_letters", ingest.dead_letters(verdicts), ["seq"])
+    verdicts = publish_verdicts(spark, data_dir, out)
 
     raw = verdicts.filter((F.col("result") == ingest.SUCCESS) & (F.col("topic") == log_ops.RAW_TOPIC))
     columns = ["event_id", "event_type", "occurred_at", "payload"]

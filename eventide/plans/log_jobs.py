@@ -17,7 +17,8 @@ from eventide.operators import dedup as dedup_ops
 from eventide.operators import log as log_ops
 from eventide.operators import windows
 from eventide.plans.pipeline import Pipeline, Step, stream_job_counts
-from eventide.session import materialize
+from eventide.session import materialize, work_dir
+from eventide.sources import sinks
 from eventide.sources.tables import read_table
 
 
@@ -107,9 +108,17 @@ def run_configured_steps(spark: SparkSession, data_dir: str, steps: Sequence[Ste
     return Pipeline(list(steps), group_by, minutes).counts(_events(spark, data_dir))
 
 
-def publish_counts(spark: SparkSession, data_dir: str, schema_id: int = 2) -> DataFrame:
-    return log_ops.count_records(stream_job_counts(_log(spark, data_dir)), schema_id).select(
+def publish_counts(spark: SparkSession, data_dir: str, schema_id: int = 2, out_dir: str | None = None) -> DataFrame:
+    """The stream job's counts as log records, also written to the table ``event_log`` in ``out_dir``, by topic.
+
+    A repeated run publishes only windows whose count has changed.
+    """
+    records = log_ops.count_records(stream_job_counts(_log(spark, data_dir)), schema_id).select(
         "event_type", "window_start", "topic", "key", "value")
+    records = sinks.staged(records, "count-records")
+    out = sinks.LoadFolder(spark, out_dir or work_dir(spark, "counts-topic"))
+    out.add("event_log", records, ["event_type", "window_start", "value"], partition_by=["topic"])
+    return records
 
 
 def event_delay_profile(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:

@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from eventide.functions import avro
-from eventide.plans import archive_jobs, ingest_jobs, metric_jobs
+from eventide.plans import archive_jobs, ingest_jobs, log_jobs, metric_jobs
 from eventide.session import work_dir
 from eventide.sources.registry import registry_from_entries
 from eventide.sources.tables import table_path
@@ -52,3 +52,31 @@ def test_all_spans_of_kept_traces_are_stored(spark):
         kept = metric_jobs.tail_sample(spark, folder, fraction=0.0, out_dir=out)
         assert [r.trace_id for r in kept.collect()] == ["bad"]
     assert sorted(r.span_id for r in spark.read.parquet(f"{out}/sampled_spans").collect()) == ["bad0", "bad1", "bad2"]
+
+
+def test_ingest_publishes_and_keeps_dead_letters(spark):
+    folder, out = work_dir(spark, "test-landed"), work_dir(spark, "test-out")
+
+    def body(event_id, kind):
+        return json.dumps({"event_id": event_id, "event_type": kind, "occurred_at": 1, "payload": {}})
+
+    bodies = [body("a", "click"), body("a", "click"), body("b", "never"), "no json"]
+    frame(spark, "requests", [{"seq": k, "received_at": ts(k), "client_ip": "10.0.0.1", "body": b} for k, b in enumerate(bodies)]).write.parquet(table_path(folder, "requests"))
+    registry_from_entries(spark, [{"name": "click", "topic": "events.raw"}, {"name": "", "topic": "x"}]).write.parquet(table_path(folder, "event_types"))
+    for _ in range(2):
+        found = ingest_jobs.ingest_requests(spark, folder, out)
+        assert {r.seq: r.result for r in found.collect()} == {0: "success", 1: "duplicate", 2: "unregistered_type", 3: "invalid_payload"}
+        assert [r.name for r in ingest_jobs.registry(spark, folder, out).collect()] == ["click"]
+    assert [(r.seq, r.topic) for r in spark.read.parquet(f"{out}/event_log").collect()] == [(0, "events.raw")]
+    assert sorted((r.seq, r.body) for r in spark.read.parquet(f"{out}/dead_letters").collect()) == [(2, bodies[2]), (3, bodies[3])]
+    assert [(r.entry_id, r.reason) for r in spark.read.parquet(f"{out}/ignored_entries").collect()] == [(2, "empty name")]
+
+
+def test_replayed_counts_reach_the_count_table(spark, odd_dir):
+    out, topic = work_dir(spark, "test-counts"), work_dir(spark, "test-topic")
+    replayed = {(r.event_type, r.window_start): r.event_count for r in archive_jobs.replay_archive_to_log(spark, odd_dir, out_dir=out).collect()}
+    table = {(r.event_type, r.window_start): r.event_count for r in archive_jobs.count_table(spark, odd_dir, out).read().collect()}
+    landed = {(r.event_type, r.window_start): r.event_count for r in spark.read.parquet(table_path(odd_dir, "enriched_counts")).collect()}
+    assert replayed and table == landed | replayed
+    sent = [log_jobs.publish_counts(spark, odd_dir, out_dir=topic).count() for _ in range(2)]
+    assert sent == [spark.read.parquet(f"{topic}/event_log").count()] * 2
