@@ -4,11 +4,22 @@ from __future__ import annotations
 
 import pyarrow as pa
 
+from eventide.operators import ingest
 from eventide.plans import custom_jobs
 from eventide.sources.tables import read_table
 from tests.helpers import frame, ts
 
 
+def python_steps(df) -> int:
+    """How many steps of the plan send rows to Python workers; each has a worker of its own in every task."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum("ArrowEvalPython" in line for line in plan.splitlines())
+
+
+def test_required_envelopes_are_scanned_once(spark, data_dir):
+    assert python_steps(ingest.require_envelope(read_table(spark, data_dir, "requests"))) == 1
+
+
 def test_long_bodies_reach_python_in_small_batches(spark, tmp_path):
     # bodies made up for the test, 100 KB each
     rows = [{"seq": k, "received_at": ts(k), "client_ip": "10.0.0.1", "body": "x" * 100_000} for k in range(200)]
