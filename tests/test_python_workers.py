@@ -20,6 +20,10 @@ def test_required_envelopes_are_scanned_once(spark, data_dir):
     assert python_steps(ingest.require_envelope(read_table(spark, data_dir, "requests"))) == 1
 
 
+def test_payload_profile_scans_bodies_and_payloads_once(spark, data_dir):
+    assert python_steps(ingest.payload_profile(read_table(spark, data_dir, "requests"))) == 2
+
+
 def test_long_bodies_reach_python_in_small_batches(spark, tmp_path):
     # bodies made up for the test, 100 KB each
     rows = [{"seq": k, "received_at": ts(k), "client_ip": "10.0.0.1", "body": "x" * 100_000} for k in range(200)]
