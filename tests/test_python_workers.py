@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 
 from eventide.operators import ingest
+from eventide.operators import log as log_ops
 from eventide.plans import custom_jobs
 from eventide.sources.tables import read_table
 from tests.helpers import frame, ts
@@ -24,6 +25,10 @@ def test_payload_profile_scans_bodies_and_payloads_once(spark, data_dir):
     assert python_steps(ingest.payload_profile(read_table(spark, data_dir, "requests"))) == 2
 
 
+def test_log_values_are_decoded_once(spark, data_dir):
+    assert python_steps(log_ops.project_events(read_table(spark, data_dir, "event_log"))) == 1
+
+
 def test_long_bodies_reach_python_in_small_batches(spark, tmp_path):
     # bodies made up for the test, 100 KB each
     rows = [{"seq": k, "received_at": ts(k), "client_ip": "10.0.0.1", "body": "x" * 100_000} for k in range(200)]
