@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pytest
 
-from eventide.operators import ingest
+from eventide.operators import archive, ingest
 from eventide.operators import log as log_ops
 from eventide.plans import custom_jobs
 from eventide.sources.tables import read_table
@@ -25,8 +26,9 @@ def test_payload_profile_scans_bodies_and_payloads_once(spark, data_dir):
     assert python_steps(ingest.payload_profile(read_table(spark, data_dir, "requests"))) == 2
 
 
-def test_log_values_are_decoded_once(spark, data_dir):
-    assert python_steps(log_ops.project_events(read_table(spark, data_dir, "event_log"))) == 1
+@pytest.mark.parametrize("rows", [log_ops.project_events, archive.first_records])
+def test_log_values_are_decoded_once(spark, data_dir, rows):
+    assert python_steps(rows(read_table(spark, data_dir, "event_log"))) == 1
 
 
 def test_long_bodies_reach_python_in_small_batches(spark, tmp_path):
