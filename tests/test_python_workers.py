@@ -31,6 +31,11 @@ def test_log_values_are_decoded_once(spark, data_dir, rows):
     assert python_steps(rows(read_table(spark, data_dir, "event_log"))) == 1
 
 
+def test_a_batch_of_the_archive_stream_is_decoded_once(spark, data_dir):
+    log, stored = read_table(spark, data_dir, "event_log"), read_table(spark, data_dir, "raw_events")
+    assert python_steps(archive.new_rows(log, stored, probe_rows=10)) == 1
+
+
 def test_long_bodies_reach_python_in_small_batches(spark, tmp_path):
     # bodies made up for the test, 100 KB each
     rows = [{"seq": k, "received_at": ts(k), "client_ip": "10.0.0.1", "body": "x" * 100_000} for k in range(200)]
